@@ -7,25 +7,29 @@ VARIANT keeps the JSON kind of each value, which the record rules depend on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attemptlake.functions.pyfallback import canonical_json
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def parse_json_text(text: Column, python_fallback: bool = True) -> Column:
-    """VARIANT of a JSON text, null when the text is not JSON.
+def with_parsed_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out``: the VARIANT of JSON text column ``text``, null when
+    the text is not JSON.
 
-    With ``python_fallback`` the few texts Spark refuses are retried through
-    Python's decoder (objects with a repeated key, where the last value wins).
+    An object with a repeated key keeps the key's last value, as Python's
+    decoder does; the parser option for this is fixed when the column is
+    built, and the session's own setting is restored afterwards.
     """
-    parsed = F.try_parse_json(text)
-    if not python_fallback:
-        return parsed
-    retry = canonical_json(F.when(parsed.isNull(), text))
-    return F.coalesce(parsed, F.try_parse_json(retry))
+    spark = df.sparkSession
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        return df.withColumn(out, F.try_parse_json(F.col(text)))
+    finally:
+        spark.conf.set(key, before)
 
 
 def is_json_object_text(text: Column) -> Column:
@@ -73,3 +77,19 @@ def is_falsy(value: Column, k: Column) -> Column:
 def json_text(value: Column) -> Column:
     """JSON text of a VARIANT value (strings quoted, null as 'null')."""
     return F.to_json(value)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Keep the optimizer from moving work across this point.
+
+    Two rewrites would otherwise copy expensive expressions (a JSON parse, a
+    regex scan, a Python call) and run them several times per row: merging
+    adjacent projections inlines a computed column into every expression that
+    reads it, and pushing a later filter (``reason IS NULL``) down substitutes
+    the column's whole definition into the filter. A one-row ``explode`` over
+    ``spark_partition_id()`` is a node neither rewrite crosses, because the
+    generator is not deterministic; it copies no data and adds no shuffle.
+    Filters on the raw input are applied before the first fence, so scan
+    pushdown is unaffected.
+    """
+    return df.withColumn("_fence", F.explode(F.array(F.spark_partition_id()))).drop("_fence")

@@ -10,9 +10,10 @@ only those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.functions.json_kinds import fence
 from attemptlake.functions.pyfallback import parse_passback_literal
 from attemptlake.schema import PASSBACK_KEYS
 
@@ -27,24 +28,39 @@ def is_flat_dict(text: Column) -> Column:
     return text.rlike(FLAT_DICT)
 
 
-def _flat_value(text: Column, key: str) -> Column:
-    """Last value of ``key`` in a flat dict (a repeated key keeps its last value)."""
-    pattern = rf"""[uU]?(?:'{key}'|"{key}") *: *({_STR}|None)"""
-    found = F.regexp_extract_all(text, F.lit(pattern), 1)
-    last = F.when(F.size(found) > 0, F.element_at(found, -1))
-    return F.when(last != "None", F.regexp_replace(last, r"""^[uU]?['"]|['"]$""", ""))
+_PAIR_CAPTURE = rf"({_STR}) *: *({_VALUE})"
 
 
-def parse_passback(text: Column, fallback_input: Column) -> Column:
-    """Struct(reason, oauth_consumer_key, lis_result_sourcedid,
-    lis_outcome_service_url) for a passback string.
+def _key_forms(key: str) -> list[str]:
+    return [f"{p}{q}{key}{q}" for p in ("", "u", "U") for q in ("'", '"')]
 
-    ``fallback_input`` is the text to send to Python (null when not needed);
-    the caller passes null for rows already rejected or on the flat path.
+
+def with_passback(df: DataFrame, text: str, run: Column, out: str) -> DataFrame:
+    """Add ``out``: struct(reason, oauth_consumer_key, lis_result_sourcedid,
+    lis_outcome_service_url) for the passback text in column ``text``, for
+    rows where ``run`` holds (null elsewhere).
+
+    Flat dicts are read in the JVM: all (key, value) pairs are extracted in
+    two regex passes and each read key takes its last value, as a repeated
+    key does in Python. Other texts go to ``ast.literal_eval`` in Python.
     """
-    slow = parse_passback_literal(fallback_input)
+    t = F.col(text)
+    flat = f"{out}_flat"
+    keys, vals = f"{out}_keys", f"{out}_vals"
+    df = fence(df.withColumn(flat, run & is_flat_dict(t)))
+    df = df.withColumn(keys, F.when(F.col(flat), F.regexp_extract_all(t, F.lit(_PAIR_CAPTURE), 1)))
+    df = df.withColumn(vals, F.when(F.col(flat), F.regexp_extract_all(t, F.lit(_PAIR_CAPTURE), 2)))
+    df = fence(df.withColumn(f"{out}_pairs", F.arrays_zip(F.col(keys).alias("k"), F.col(vals).alias("v"))))
+
+    def last_value(key: str) -> Column:
+        forms = _key_forms(key)
+        hits = F.filter(F.col(f"{out}_pairs"), lambda x: x["k"].isin(*forms))
+        v = F.try_element_at(hits, F.lit(-1))["v"]
+        return F.when(v != "None", F.regexp_replace(v, r"""^[uU]?['"]|['"]$""", ""))
+
     fast = F.struct(
-        F.lit(None).cast("string").alias("reason"),
-        *[_flat_value(text, k).alias(k) for k in PASSBACK_KEYS],
+        F.lit(None).cast("string").alias("reason"), *[last_value(k).alias(k) for k in PASSBACK_KEYS]
     )
-    return F.when(is_flat_dict(text), fast).otherwise(slow)
+    slow = parse_passback_literal(F.when(run & ~F.col(flat), t))
+    df = df.withColumn(out, F.when(F.col(flat), fast).when(run, slow))
+    return df.drop(flat, keys, vals, f"{out}_pairs")

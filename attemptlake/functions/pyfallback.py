@@ -1,6 +1,6 @@
-"""Arrow-batched Python fallbacks for the few values the JVM cannot decide.
+"""Arrow-batched Python fallback for the few passback texts the JVM cannot decide.
 
-Both UDFs receive null for every row that the JVM-side path already handles,
+The UDF receives null for every row that the JVM-side path already handles,
 so the Python work is proportional to the unusual rows only. The module uses
 the standard library and pandas alone and is pickled by value, so executors do
 not need the package installed.
@@ -9,7 +9,6 @@ not need the package installed.
 from __future__ import annotations
 
 import ast
-import json
 import sys
 
 import pandas as pd
@@ -31,19 +30,6 @@ PASSBACK_RESULT = T.StructType(
 )
 
 
-def _canonical_json(text):
-    """JSON text re-serialised by the standard decoder, or None.
-
-    Covers inputs Spark's parser refuses but Python's accepts, chiefly objects
-    with a repeated key (the last value wins)."""
-    if text is None:
-        return None
-    try:
-        return json.dumps(json.loads(text), ensure_ascii=False, allow_nan=False)
-    except (ValueError, TypeError, RecursionError):
-        return None
-
-
 def _passback(text):
     """(reason, three fields) for a passback text, by ``ast.literal_eval``."""
     if text is None:
@@ -63,11 +49,6 @@ def _passback(text):
     return (None, *fields)
 
 
-@F.pandas_udf(T.StringType())
-def canonical_json(texts: pd.Series) -> pd.Series:
-    return texts.map(_canonical_json, na_action="ignore")
-
-
 @F.pandas_udf(PASSBACK_RESULT)
 def parse_passback_literal(texts: pd.Series) -> pd.DataFrame:
     rows = [_passback(t) if isinstance(t, str) else None for t in texts]

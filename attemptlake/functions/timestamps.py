@@ -10,9 +10,11 @@ daylight-saving gap can shift a value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.functions.json_kinds import fence
+
 # Characters Python counts as white space (str.isspace), as a Java class.
 WHITESPACE = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -24,9 +26,13 @@ STRICT_TIMESTAMP = (
 )
 
 
-def parse_strict_timestamp(text: Column) -> Column:
-    """TIMESTAMP_NTZ of an accepted text, else null."""
-    parts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+def with_strict_timestamp(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the TIMESTAMP_NTZ of an accepted text in column ``text``,
+    else null. The digit groups are extracted once into their own column."""
+    parts_col = f"{out}_parts"
+    accepted = F.col(text).rlike(STRICT_TIMESTAMP)
+    df = fence(df.withColumn(parts_col, F.when(accepted, F.regexp_extract_all(F.col(text), F.lit("[0-9]+"), 0))))
+    parts = F.col(parts_col)
 
     def part(i: int) -> Column:
         return F.element_at(parts, i).cast("int")
@@ -36,4 +42,4 @@ def parse_strict_timestamp(text: Column) -> Column:
         part(1), part(2), part(3), part(4), part(5), seconds.cast("decimal(8,6)")
     )
     in_range = (part(1) >= 1) & (part(4) <= 23) & (part(5) <= 59) & (part(6) <= 59)
-    return F.when(text.rlike(STRICT_TIMESTAMP) & in_range, built)
+    return df.withColumn(out, F.when(in_range, built)).drop(parts_col)

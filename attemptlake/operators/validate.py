@@ -15,7 +15,7 @@ The rules, in order (the first that fails is reported):
 13. its three read keys hold strings or None                 passback_field_type
 
 Everything is one narrow projection over the input: no shuffle, and no Python
-except for the rare values described in ``functions.pyfallback``.
+except for the rare passback texts described in ``functions.pyfallback``.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.functions import json_kinds as J
-from attemptlake.functions.passback import is_flat_dict, parse_passback
-from attemptlake.functions.timestamps import parse_strict_timestamp
+from attemptlake.functions.passback import with_passback
+from attemptlake.functions.timestamps import with_strict_timestamp
 from attemptlake.schema import ATTEMPT_COLUMNS, ERROR_REASONS, PASSBACK_KEYS
 
 _FIELDS = {
@@ -37,29 +37,28 @@ _FIELDS = {
 }
 
 
-def decode(raw: DataFrame, payload: str = "payload", python_fallback: bool = True) -> DataFrame:
+def decode(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_obj`` (payload is a JSON object) and, per read key, the value as
     a VARIANT (``_u``, ``_t``, ``_c``, ``_ts``, ``_pb``) and its JSON kind
     (``_k_u`` ...). Values are null when the record is not an object."""
     text = F.col(payload)
-    df = raw.withColumn("_rec", J.parse_json_text(text, python_fallback))
+    df = J.with_parsed_json(raw, payload, "_rec")
     df = df.withColumn("_obj", F.col("_rec").isNotNull() & J.is_json_object_text(F.coalesce(text, F.lit(""))))
-    return _fields(df)
+    return _fields(J.fence(df))
 
 
 def decode_variant(df: DataFrame, record: str) -> DataFrame:
     """As ``decode`` for records that are already VARIANT values."""
     df = df.withColumn("_rec", F.col(record))
     df = df.withColumn("_obj", F.coalesce(J.kind(F.col("_rec")).startswith("OBJECT"), F.lit(False)))
-    return _fields(df)
+    return _fields(J.fence(df))
 
 
 def _fields(df: DataFrame) -> DataFrame:
-    for short, key in _FIELDS.items():
-        df = df.withColumn(f"_{short}", F.when(F.col("_obj"), J.field(F.col("_rec"), key)))
-    for short in _FIELDS:
-        df = df.withColumn(f"_k_{short}", J.kind(F.col(f"_{short}")))
-    return df
+    df = df.withColumns({f"_{s}": F.when(F.col("_obj"), J.field(F.col("_rec"), k)) for s, k in _FIELDS.items()})
+    df = J.fence(df.drop("_rec"))
+    df = df.withColumns({f"_k_{s}": J.kind(F.col(f"_{s}")) for s in _FIELDS})
+    return J.fence(df)
 
 
 def _falsy(short: str) -> Column:
@@ -84,10 +83,8 @@ def _type_ok() -> Column:
 def annotate(decoded: DataFrame) -> DataFrame:
     """Add ``reason``, ``severity`` and the seven typed columns to a decoded
     frame. ``reason`` is null for a valid record."""
-    df = decoded.withColumn(
-        "_created_at",
-        F.when(F.col("_k_ts") == "STRING", parse_strict_timestamp(J.as_string(F.col("_ts")))),
-    )
+    df = decoded.withColumn("_ts_text", F.when(F.col("_k_ts") == "STRING", J.as_string(F.col("_ts"))))
+    df = with_strict_timestamp(df, "_ts_text", "_created_at")
     pre = (
         F.when(~F.col("_obj"), "record_not_object")
         .when(_falsy("u"), "missing_user_id")
@@ -101,19 +98,13 @@ def annotate(decoded: DataFrame) -> DataFrame:
         .when(F.col("_created_at").isNull(), "bad_created_at")
         .when(F.col("_k_pb") != "STRING", "passback_unparsable")
     )
-    df = df.withColumn("_pre", pre).withColumn("_pb_text", J.as_string(F.col("_pb")))
-    pb_text = F.col("_pb_text")
-    needs_python = F.col("_pre").isNull() & ~is_flat_dict(pb_text)
-    df = df.withColumn(
-        "_passback",
-        F.when(F.col("_pre").isNull(), parse_passback(pb_text, F.when(needs_python, pb_text))),
-    )
+    df = J.fence(df.withColumn("_pre", pre).withColumn("_pb_text", J.as_string(F.col("_pb"))))
+    df = J.fence(with_passback(df, "_pb_text", F.col("_pre").isNull(), "_passback"))
     reason = F.coalesce(F.col("_pre"), F.col("_passback.reason"))
     df = df.withColumn("reason", reason).withColumn(
         "severity",
         F.when(F.col("reason").isin(*ERROR_REASONS), "error").when(F.col("reason").isNotNull(), "warning"),
     )
-    valid = F.col("reason").isNull()
     typed = {
         "user_id": J.as_string(F.col("_u")),
         "oauth_consumer_key": F.col(f"_passback.{PASSBACK_KEYS[0]}"),
@@ -123,14 +114,12 @@ def annotate(decoded: DataFrame) -> DataFrame:
         "attempt_type": J.as_string(F.col("_t")),
         "created_at": F.col("_created_at"),
     }
-    for name in ATTEMPT_COLUMNS:
-        df = df.withColumn(name, F.when(valid, typed[name]))
-    return df
+    return df.withColumns({name: typed[name] for name in ATTEMPT_COLUMNS})
 
 
-def annotated(raw: DataFrame, python_fallback: bool = True) -> DataFrame:
+def annotated(raw: DataFrame) -> DataFrame:
     """decode + annotate over a frame with a ``payload`` text column."""
-    return annotate(decode(raw, python_fallback=python_fallback))
+    return annotate(decode(raw))
 
 
 def valid_rows(ann: DataFrame, keys=("batch_date", "seq")) -> DataFrame:
@@ -210,8 +199,8 @@ def parse_created_at(feed: DataFrame) -> DataFrame:
     """Strict parse of present timestamps: reason null and the value, or the reason."""
     d = decode(feed).where(F.col("_obj") & ~_falsy("ts"))
     is_str = F.col("_k_ts") == "STRING"
-    ts = F.when(is_str, parse_strict_timestamp(J.as_string(F.col("_ts"))))
-    d = d.withColumn("_v", ts)
+    d = d.withColumn("_ts_text", F.when(is_str, J.as_string(F.col("_ts"))))
+    d = with_strict_timestamp(d, "_ts_text", "_v")
     reason = F.when(~is_str, "created_at_not_string").when(F.col("_v").isNull(), "bad_created_at")
     return d.select("batch_date", "seq", reason.alias("reason"), F.col("_v").alias("created_at"))
 
@@ -220,10 +209,7 @@ def _passback_checked(feed: DataFrame) -> DataFrame:
     d = decode(feed).where(F.col("_obj") & ~_falsy("pb"))
     d = d.withColumn("_pb_text", J.as_string(F.col("_pb")))
     is_str = F.col("_k_pb") == "STRING"
-    text = F.col("_pb_text")
-    d = d.withColumn(
-        "_passback", F.when(is_str, parse_passback(text, F.when(is_str & ~is_flat_dict(text), text)))
-    )
+    d = with_passback(d, "_pb_text", is_str, "_passback")
     return d.withColumn(
         "_pb_reason", F.when(~is_str, "passback_unparsable").otherwise(F.col("_passback.reason"))
     )
