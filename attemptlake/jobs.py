@@ -47,9 +47,11 @@ def valid(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.validate_attempts(feed(spark, source_dir))
 
 
-def attempts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The attempts table after loading every feed batch onto the stored attempts."""
-    return L.table_after_load(valid(spark, source_dir), stored(spark, source_dir))
+def attempts(spark: SparkSession, source_dir: str, with_ids: bool = False) -> DataFrame:
+    """The attempts table after loading every feed batch onto the stored attempts.
+
+    The dashboard metrics read no ids, so by default new rows carry none."""
+    return L.table_after_load(valid(spark, source_dir), stored(spark, source_dir), with_ids)
 
 
 def latest_run_date(spark: SparkSession, source_dir: str) -> _dt.date:
@@ -211,7 +213,7 @@ def report_append(spark: SparkSession, source_dir: str, report_path: str | None
 
 
 def date_filter(spark, source_dir, start: _dt.date | None = None, end: _dt.date | None = None):
-    return D.date_filter(attempts(spark, source_dir), start, end)
+    return D.date_filter(attempts(spark, source_dir, with_ids=True), start, end)
 
 
 def dau(spark, source_dir):

@@ -34,9 +34,16 @@ def new_rows(valid: DataFrame, table: DataFrame, base: Column | None = None) ->
     return assign_ids(fresh, max_id(table) if base is None else base)
 
 
-def table_after_load(valid: DataFrame, table: DataFrame) -> DataFrame:
-    """The whole table after loading ``valid``: stored rows unchanged plus new ones."""
-    return table.select(*TABLE_COLUMNS).unionByName(new_rows(valid, table).select(*TABLE_COLUMNS))
+def table_after_load(valid: DataFrame, table: DataFrame, with_ids: bool = True) -> DataFrame:
+    """The whole table after loading ``valid``: stored rows unchanged plus new ones.
+
+    Metrics that never read ``id`` pass ``with_ids=False``; the plan then
+    skips the per-batch id offsets and has ``id`` null on the new rows."""
+    if with_ids:
+        return table.select(*TABLE_COLUMNS).unionByName(new_rows(valid, table).select(*TABLE_COLUMNS))
+    candidates = valid.join(F.broadcast(passing_batches(valid)), "batch_date", "left_semi")
+    fresh = drop_stored(first_per_key(candidates), table).withColumn("id", F.lit(None).cast("bigint"))
+    return table.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS))
 
 
 def load_counts(valid: DataFrame, received: DataFrame, table: DataFrame) -> DataFrame:

@@ -10,14 +10,27 @@ from pyspark.sql import functions as F
 from attemptlake.schema import ATTEMPTS, FEED, RESPONSES, TABLE_COLUMNS
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-distribute a scan over all task slots when it has fewer input
+    splits than slots (a few large files, e.g. one row group each).
+
+    Validation is CPU-bound per record, so a one-split scan would run it on
+    one core. Large inputs already have a split per block and are returned
+    as they are, without an extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed (batch_date, seq, payload, fetched_at) with its fixed schema."""
-    return spark.read.schema(FEED).parquet(path)
+    return spread(spark.read.schema(FEED).parquet(path), "batch_date", "seq")
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Whole API responses with their fixed schema."""
-    return spark.read.schema(RESPONSES).parquet(path)
+    return spread(spark.read.schema(RESPONSES).parquet(path), "request_id")
 
 
 def attempts_table(spark: SparkSession, path: str) -> DataFrame:
