@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attemptlake.schema import NATURAL_KEY, USER_ID_MAX_LEN
+from attemptlake.schema import ATTEMPT_COLUMNS, NATURAL_KEY, USER_ID_MAX_LEN
 
 
 def normalize_user_id(user_id: Column) -> Column:
@@ -53,7 +53,7 @@ def drop_stored(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 def new_attempts(valid: DataFrame, table: DataFrame) -> DataFrame:
     """First row of every natural key in ``valid`` that the table does not hold."""
-    return drop_stored(first_per_key(valid), table).drop("dt")
+    return drop_stored(first_per_key(valid), table).select("batch_date", "seq", *ATTEMPT_COLUMNS)
 
 
 def max_id(table: DataFrame) -> Column:
