@@ -165,7 +165,8 @@ def new_attempts(spark, source_dir):
 
 def assign_ids(spark, source_dir):
     table = stored(spark, source_dir)
-    rows = DD.assign_ids(DD.new_attempts(valid(spark, source_dir), table), DD.max_id(table))
+    first = DD.first_per_key(DD.keyed(valid(spark, source_dir)), normalized=True)
+    rows = DD.assign_ids(DD.drop_stored(first, table), DD.max_id(table))
     return rows.select("id", "batch_date", "seq", "user_id", "attempt_type", "created_at")
 
 

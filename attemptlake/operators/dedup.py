@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attemptlake.functions.json_kinds import fence
+
 from attemptlake.schema import ATTEMPT_COLUMNS, NATURAL_KEY, USER_ID_MAX_LEN
 
 
@@ -34,26 +36,44 @@ def dedup_first_wins(valid: DataFrame) -> DataFrame:
     return _first(v, ["batch_date", *NATURAL_KEY], ["seq"])
 
 
-def first_per_key(valid: DataFrame) -> DataFrame:
-    """Per natural key over several batches, the row with the lowest (batch_date, seq)."""
+def keyed(valid: DataFrame) -> DataFrame:
+    """Valid rows with normalized user ids, hash-partitioned by the natural key.
+
+    This is the one shuffle a load needs over the raw rows: the first-row
+    window and the duplicate lookup read this partitioning as it is, and the
+    per-batch constraint counts read the same exchange (Spark reuses it), so
+    the validation upstream runs once."""
     v = valid.withColumn("user_id", normalize_user_id(F.col("user_id")))
+    # The fence stops joins from being pushed below the exchange, which would
+    # make the two readers' plans differ and the exchange unshareable.
+    return fence(v.repartition(*NATURAL_KEY))
+
+
+def first_per_key(valid: DataFrame, normalized: bool = False) -> DataFrame:
+    """Per natural key over several batches, the row with the lowest (batch_date, seq)."""
+    v = valid if normalized else valid.withColumn("user_id", normalize_user_id(F.col("user_id")))
     return _first(v, NATURAL_KEY, ["batch_date", "seq"])
 
 
 def stored_keys(table: DataFrame) -> DataFrame:
-    """Natural keys held by the table, with ``dt`` so a dt-partitioned scan can be pruned."""
-    return table.select(*NATURAL_KEY, "dt")
+    """Natural keys held by the table."""
+    return table.select(*NATURAL_KEY)
 
 
 def drop_stored(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Rows whose natural key the table does not hold (adds ``dt``)."""
-    rows = rows.withColumn("dt", F.to_date("created_at"))
-    return rows.join(stored_keys(table), [*NATURAL_KEY, "dt"], "left_anti")
+    """Rows whose natural key the table does not hold (adds ``dt``).
+
+    The join is on the natural key alone, so rows already partitioned by it
+    are not shuffled again; ``dt`` follows from ``created_at``. Callers prune
+    the table to the days in question before passing it."""
+    out = rows.join(stored_keys(table), NATURAL_KEY, "left_anti")
+    return out.withColumn("dt", F.to_date("created_at"))
 
 
 def new_attempts(valid: DataFrame, table: DataFrame) -> DataFrame:
     """First row of every natural key in ``valid`` that the table does not hold."""
-    return drop_stored(first_per_key(valid), table).select("batch_date", "seq", *ATTEMPT_COLUMNS)
+    first = first_per_key(keyed(valid), normalized=True)
+    return drop_stored(first, table).select("batch_date", "seq", *ATTEMPT_COLUMNS)
 
 
 def max_id(table: DataFrame) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attemptlake.operators.constraints import check_constraints, passing_batches
-from attemptlake.operators.dedup import assign_ids, drop_stored, first_per_key, max_id
+from attemptlake.operators.dedup import assign_ids, drop_stored, first_per_key, keyed, max_id
 from attemptlake.operators.validate import rejected_rows, valid_rows
 from attemptlake.schema import NATURAL_KEY, REPORT_HEADER, TABLE_COLUMNS
 from attemptlake.sources.feed import attempts_table
@@ -29,11 +29,19 @@ def new_rows(valid: DataFrame, table: DataFrame, base: Column | None = None) ->
     Batches failing their column rules contribute nothing. Output: the
     table's columns plus ``batch_date`` and ``seq``.
     """
-    candidates = valid.join(F.broadcast(passing_batches(valid)), "batch_date", "left_semi")
-    fresh = drop_stored(first_per_key(candidates), table)
+    fresh = drop_stored(first_per_key(_passing_keyed(valid), normalized=True), table)
     return assign_ids(fresh, max_id(table) if base is None else base)
 
 
+def _passing_keyed(valid: DataFrame) -> DataFrame:
+    """Key-partitioned valid rows of the batches that pass their column rules.
+
+    The passing batches are one row per batch day, so broadcasting them to
+    the semi-join is bounded and keeps the key partitioning."""
+    k = keyed(valid)
+    return k.join(F.broadcast(passing_batches(k)), "batch_date", "left_semi")
+
+
 def table_after_load(valid: DataFrame, table: DataFrame, with_ids: bool = True) -> DataFrame:
     """The whole table after loading ``valid``: stored rows unchanged plus new ones.
 
@@ -41,8 +49,8 @@ def table_after_load(valid: DataFrame, table: DataFrame, with_ids: bool = True)
     skips the per-batch id offsets and has ``id`` null on the new rows."""
     if with_ids:
         return table.select(*TABLE_COLUMNS).unionByName(new_rows(valid, table).select(*TABLE_COLUMNS))
-    candidates = valid.join(F.broadcast(passing_batches(valid)), "batch_date", "left_semi")
-    fresh = drop_stored(first_per_key(candidates), table).withColumn("id", F.lit(None).cast("bigint"))
+    fresh = drop_stored(first_per_key(_passing_keyed(valid), normalized=True), table)
+    fresh = fresh.withColumn("id", F.lit(None).cast("bigint"))
     return table.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS))
 
 
@@ -127,19 +135,22 @@ def append_new(spark: SparkSession, valid: DataFrame, table_path: str) -> LoadRe
     batch's own span. The id floor is read once, before the append, so the
     appended rows can be found again as ``id > base_id``.
     """
-    checks = check_constraints(valid).collect()
+    k = keyed(valid).persist(StorageLevel.MEMORY_AND_DISK)
+    checks = check_constraints(k).collect()
     failed = sorted(r.batch_date for r in checks if not r.passes)
-    candidates = valid.join(F.broadcast(passing_batches(valid)), "batch_date", "left_semi")
+    candidates = k.where(~F.col("batch_date").isin(failed)) if failed else k
     # One value per calendar day the batches touch: bounded by the calendar.
     days = [r.dt for r in candidates.select(F.to_date("created_at").alias("dt")).distinct().collect()]
     table = attempts_table(spark, table_path)
     base = table.agg(F.max("id")).first()[0] or 0
     if not days:
+        k.unpersist()
         return LoadResult(base, [], failed)
     existing = table.where(F.col("dt").isin(days))
-    fresh = drop_stored(first_per_key(candidates), existing)
+    fresh = drop_stored(first_per_key(candidates, normalized=True), existing)
     rows = assign_ids(fresh, F.lit(base).cast("bigint")).select(*TABLE_COLUMNS)
     rows.write.mode("append").partitionBy("dt").parquet(table_path)
+    k.unpersist()
     return LoadResult(base, sorted(days), failed)
 
 
