@@ -118,8 +118,13 @@ def annotate(decoded: DataFrame) -> DataFrame:
 
 
 def annotated(raw: DataFrame) -> DataFrame:
-    """decode + annotate over a frame with a ``payload`` text column."""
-    return annotate(decode(raw))
+    """decode + annotate over a frame with a ``payload`` text column.
+
+    Keeps the input columns plus ``reason``, ``severity`` and the seven typed
+    columns; the intermediate values are dropped, so a persisted result
+    holds only what later steps read."""
+    keep = [c for c in raw.columns if c not in ATTEMPT_COLUMNS]
+    return annotate(decode(raw)).select(*keep, "reason", "severity", *ATTEMPT_COLUMNS)
 
 
 def valid_rows(ann: DataFrame, keys=("batch_date", "seq")) -> DataFrame:

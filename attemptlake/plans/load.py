@@ -101,8 +101,18 @@ class LoadResult:
     failed_batches: list
 
 
+def clustered(df: DataFrame, partition: str) -> DataFrame:
+    """Rows grouped by their output partition before a partitioned write.
+
+    The ``rebalance`` hint hashes on the partition column and lets adaptive
+    execution coalesce small groups and split big ones, so each folder gets
+    few files while a hot day is still written by several tasks."""
+    return df.hint("rebalance", partition)
+
+
 def _write_partitions(df: DataFrame, path: str, partition: str, fmt: str = "parquet", header: bool = False) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+    writer = clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = writer.partitionBy(partition)
     if fmt == "csv":
         writer.option("header", header).csv(path)
     else:
@@ -149,7 +159,7 @@ def append_new(spark: SparkSession, valid: DataFrame, table_path: str) -> LoadRe
     existing = table.where(F.col("dt").isin(days))
     fresh = drop_stored(first_per_key(candidates, normalized=True), existing)
     rows = assign_ids(fresh, F.lit(base).cast("bigint")).select(*TABLE_COLUMNS)
-    rows.write.mode("append").partitionBy("dt").parquet(table_path)
+    clustered(rows, "dt").write.mode("append").partitionBy("dt").parquet(table_path)
     k.unpersist()
     return LoadResult(base, sorted(days), failed)
 
@@ -181,4 +191,4 @@ def load_batches(
 
 def init_table(table: DataFrame, table_path: str) -> None:
     """Create a table at ``table_path`` holding the rows of ``table``."""
-    table.select(*TABLE_COLUMNS).write.mode("errorifexists").partitionBy("dt").parquet(table_path)
+    clustered(table.select(*TABLE_COLUMNS), "dt").write.mode("errorifexists").partitionBy("dt").parquet(table_path)
