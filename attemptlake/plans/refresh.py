@@ -49,3 +49,17 @@ def refresh_dashboard(
     return spark.createDataFrame(counts, "chart string, rows bigint").select(
         "chart", F.col("rows").alias("row_cnt")
     )
+
+
+def refresh_from_table(
+    spark: SparkSession,
+    table_path: str,
+    out_dir: str,
+    start: _dt.date | None = None,
+    end: _dt.date | None = None,
+) -> DataFrame:
+    """Refresh every chart from the written attempts table; a date range
+    prunes the table's ``dt`` partitions."""
+    from attemptlake.sources.feed import attempts_table
+
+    return refresh_dashboard(spark, attempts_table(spark, table_path), out_dir, start, end)
