@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime coalescing,
 # broadcast conversion of small aggregates and skew splitting), and dynamic
@@ -43,3 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder (not created yet)."""
     return f"{shared_dir(spark)}/attemptlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared
+    folder and return a scan of it.
+
+    Used where one expensive result feeds several branches of a plan: it is
+    computed once, later steps read only the columns they need, and the
+    lineage is cut, so a lost executor does not force recomputation."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

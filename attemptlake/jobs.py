@@ -47,11 +47,19 @@ def valid(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.validate_attempts(feed(spark, source_dir))
 
 
+def validated_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The valid feed rows, validated once and written to the shared folder.
+
+    A load reads them twice (per-batch constraint counts, then the rows), so
+    they are materialized rather than recomputed."""
+    return config.write_scratch(valid(spark, source_dir), "valid")
+
+
 def attempts(spark: SparkSession, source_dir: str, with_ids: bool = False) -> DataFrame:
     """The attempts table after loading every feed batch onto the stored attempts.
 
     The dashboard metrics read no ids, so by default new rows carry none."""
-    return L.table_after_load(valid(spark, source_dir), stored(spark, source_dir), with_ids)
+    return L.table_after_load(validated_table(spark, source_dir), stored(spark, source_dir), with_ids)
 
 
 def latest_run_date(spark: SparkSession, source_dir: str) -> _dt.date:
@@ -165,14 +173,13 @@ def new_attempts(spark, source_dir):
 
 def assign_ids(spark, source_dir):
     table = stored(spark, source_dir)
-    first = DD.first_per_key(DD.keyed(valid(spark, source_dir)), normalized=True)
+    first = DD.first_per_key(DD.keyed(validated_table(spark, source_dir)), normalized=True)
     rows = DD.assign_ids(DD.drop_stored(first, table), DD.max_id(table))
     return rows.select("id", "batch_date", "seq", "user_id", "attempt_type", "created_at")
 
 
 def load_counts(spark, source_dir):
-    f = feed(spark, source_dir)
-    return L.load_counts(V.validate_attempts(f), f, stored(spark, source_dir))
+    return L.load_counts(validated_table(spark, source_dir), feed(spark, source_dir), stored(spark, source_dir))
 
 
 # --- Daily report --------------------------------------------------------------
