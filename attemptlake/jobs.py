@@ -182,6 +182,10 @@ def load_counts(spark, source_dir):
     return L.load_counts(validated_table(spark, source_dir), feed(spark, source_dir), stored(spark, source_dir))
 
 
+def redelivered_attempts(spark, source_dir):
+    return L.redelivered_attempts(validated_table(spark, source_dir), stored(spark, source_dir))
+
+
 # --- Daily report --------------------------------------------------------------
 
 

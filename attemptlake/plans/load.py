@@ -54,6 +54,39 @@ def table_after_load(valid: DataFrame, table: DataFrame, with_ids: bool = True)
     return table.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS))
 
 
+def redelivered_attempts(valid: DataFrame, table: DataFrame) -> DataFrame:
+    """Per batch: valid records that repeat a natural key the loaded table
+    keeps from another record (a stored row, or an earlier or lower-seq
+    record), and how many of them carry a different verdict.
+
+    The feed re-delivers attempts, sometimes with a flipped verdict; first
+    wins, so these records change nothing in the table. This audit counts
+    them. Batches failing their column rules are included: their records are
+    compared with what the table keeps."""
+    k = keyed(valid)
+    fresh = drop_stored(first_per_key(_passing_keyed(valid), normalized=True), table)
+    kept = table.select(
+        *NATURAL_KEY,
+        F.col("is_correct").alias("_kept_verdict"),
+        F.lit(None).cast("date").alias("_kept_bd"),
+        F.lit(None).cast("bigint").alias("_kept_seq"),
+    ).unionByName(
+        fresh.select(
+            *NATURAL_KEY,
+            F.col("is_correct").alias("_kept_verdict"),
+            F.col("batch_date").alias("_kept_bd"),
+            F.col("seq").alias("_kept_seq"),
+        )
+    )
+    rows = k.join(kept, NATURAL_KEY)
+    repeat = ~(F.col("batch_date").eqNullSafe(F.col("_kept_bd")) & F.col("seq").eqNullSafe(F.col("_kept_seq")))
+    changed = repeat & ~F.col("is_correct").eqNullSafe(F.col("_kept_verdict"))
+    return rows.groupBy("batch_date").agg(
+        F.count_if(repeat).alias("repeated_rows"),
+        F.count_if(changed).alias("verdict_changed"),
+    )
+
+
 def load_counts(valid: DataFrame, received: DataFrame, table: DataFrame) -> DataFrame:
     """Per batch loaded in ascending order: received, valid, distinct keys,
     keys already held before the batch, failed, inserted.

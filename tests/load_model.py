@@ -53,3 +53,21 @@ def sequential_load(feed, stored_keys):
                 held.add(key)
                 inserted[key] = (bd, seq, row)
     return inserted, stats
+
+
+def redelivered(feed, stored_rows):
+    """{batch_date: (repeated_rows, verdict_changed)}; stored_rows = {key: verdict}."""
+    inserted, _ = sequential_load(feed, list(stored_rows))
+    kept = {k: (None, None, v) for k, v in stored_rows.items()}
+    kept.update({k: (bd, seq, row[4]) for k, (bd, seq, row) in inserted.items()})
+    out = {}
+    for bd, seq, row in valid_rows(feed):
+        key = (normalize(row[0]), row[5], row[6])
+        if key not in kept:
+            continue
+        kbd, kseq, verdict = kept[key]
+        if (kbd, kseq) == (bd, seq):
+            continue
+        rep, chg = out.get(bd, (0, 0))
+        out[bd] = (rep + 1, chg + (row[4] != verdict))
+    return out

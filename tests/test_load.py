@@ -136,3 +136,16 @@ def test_backfill_written_equals_plan_and_is_idempotent(spark, odd, scratch):
     assert attempts_table(spark, table).count() == first.count()
     q = spark.read.parquet(f"{scratch}/quarantine")
     assert q.count() == V.rejected_records(feed).count()
+
+
+def test_redelivered_attempts_match_model(spark, data_dir):
+    from tests.load_model import redelivered
+
+    feed = read_feed(spark, f"{data_dir}/odd/attempt_feed.parquet")
+    stored = attempts_table(spark, f"{data_dir}/odd/stored_attempts.parquet")
+    raw = [(r.batch_date, r.seq, r.payload) for r in feed.collect()]
+    verdicts = {(r.user_id, r.attempt_type, r.created_at): r.is_correct for r in stored.collect()}
+    want = redelivered(raw, verdicts)
+    got = {r.batch_date: (r.repeated_rows, r.verdict_changed)
+           for r in L.redelivered_attempts(V.validate_attempts(feed), stored).collect()}
+    assert {k: v for k, v in got.items() if v != (0, 0)} == want
