@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attemptlake.functions.json_kinds import fence
+from attemptlake.functions.barriers import fence
 from attemptlake.functions.pyfallback import parse_passback_literal
 from attemptlake.schema import PASSBACK_KEYS
 

@@ -51,7 +51,6 @@ def _passback(text):
 
 @F.pandas_udf(PASSBACK_RESULT)
 def parse_passback_literal(texts: pd.Series) -> pd.DataFrame:
-    rows = [_passback(t) if isinstance(t, str) else None for t in texts]
-    cols = list(zip(*[(r if r is not None else (None,) * 4) for r in rows])) or [()] * 4
-    out = pd.DataFrame({name: list(col) for name, col in zip(PASSBACK_RESULT.names, cols)})
-    return out
+    empty = (None, None, None, None)
+    rows = [(_passback(t) if isinstance(t, str) else None) or empty for t in texts]
+    return pd.DataFrame(rows, columns=PASSBACK_RESULT.names)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attemptlake.functions.json_kinds import fence
+from attemptlake.functions.barriers import fence
 
 from attemptlake.schema import ATTEMPT_COLUMNS, NATURAL_KEY, USER_ID_MAX_LEN
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.functions import json_kinds as J
+from attemptlake.functions.barriers import fence
 from attemptlake.functions.passback import with_passback
 from attemptlake.functions.timestamps import with_strict_timestamp
 from attemptlake.schema import ATTEMPT_COLUMNS, ERROR_REASONS, PASSBACK_KEYS
@@ -44,21 +45,21 @@ def decode(raw: DataFrame, payload: str = "payload") -> DataFrame:
     text = F.col(payload)
     df = J.with_parsed_json(raw, payload, "_rec")
     df = df.withColumn("_obj", F.col("_rec").isNotNull() & J.is_json_object_text(F.coalesce(text, F.lit(""))))
-    return _fields(J.fence(df))
+    return _fields(fence(df))
 
 
 def decode_variant(df: DataFrame, record: str) -> DataFrame:
     """As ``decode`` for records that are already VARIANT values."""
     df = df.withColumn("_rec", F.col(record))
     df = df.withColumn("_obj", F.coalesce(J.kind(F.col("_rec")).startswith("OBJECT"), F.lit(False)))
-    return _fields(J.fence(df))
+    return _fields(fence(df))
 
 
 def _fields(df: DataFrame) -> DataFrame:
     df = df.withColumns({f"_{s}": F.when(F.col("_obj"), J.field(F.col("_rec"), k)) for s, k in _FIELDS.items()})
-    df = J.fence(df.drop("_rec"))
+    df = fence(df.drop("_rec"))
     df = df.withColumns({f"_k_{s}": J.kind(F.col(f"_{s}")) for s in _FIELDS})
-    return J.fence(df)
+    return fence(df)
 
 
 def _falsy(short: str) -> Column:
@@ -98,8 +99,8 @@ def annotate(decoded: DataFrame) -> DataFrame:
         .when(F.col("_created_at").isNull(), "bad_created_at")
         .when(F.col("_k_pb") != "STRING", "passback_unparsable")
     )
-    df = J.fence(df.withColumn("_pre", pre).withColumn("_pb_text", J.as_string(F.col("_pb"))))
-    df = J.fence(with_passback(df, "_pb_text", F.col("_pre").isNull(), "_passback"))
+    df = fence(df.withColumn("_pre", pre).withColumn("_pb_text", J.as_string(F.col("_pb"))))
+    df = fence(with_passback(df, "_pb_text", F.col("_pre").isNull(), "_passback"))
     reason = F.coalesce(F.col("_pre"), F.col("_passback.reason"))
     df = df.withColumn("reason", reason).withColumn(
         "severity",

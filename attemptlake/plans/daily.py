@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attemptlake.operators.constraints import check_constraints
 from attemptlake.operators.report import daily_report
 from attemptlake.operators.validate import annotated, run_summary, valid_rows
-from attemptlake.plans.load import _write_partitions, append_new, appended_rows, write_quarantine, write_report
+from attemptlake.plans.load import append_new, appended_rows, write_partitions, write_quarantine, write_report
 from attemptlake.sources.feed import extract_window
 
 
@@ -60,7 +60,7 @@ def daily_load(
     try:
         write_quarantine(ann, paths.quarantine)
         stage("quarantine")
-        _write_partitions(run_summary(ann), paths.summary, "batch_date")
+        write_partitions(run_summary(ann), paths.summary, "batch_date")
         stage("summary")
         valid = valid_rows(ann)
         broken = [r for r in check_constraints(valid).collect() if not r.passes]

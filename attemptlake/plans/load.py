@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attemptlake.operators.constraints import check_constraints, passing_batches
-from attemptlake.operators.dedup import assign_ids, drop_stored, first_per_key, keyed, max_id
+from attemptlake.operators.dedup import assign_ids, drop_stored, first_per_key, keyed, max_id, normalize_user_id
 from attemptlake.operators.validate import rejected_rows, valid_rows
 from attemptlake.schema import NATURAL_KEY, REPORT_HEADER, TABLE_COLUMNS
 from attemptlake.sources.feed import attempts_table
@@ -93,8 +93,6 @@ def load_counts(valid: DataFrame, received: DataFrame, table: DataFrame) -> Data
 
     A key is already held by a batch when the table holds it or an earlier
     passing batch inserted it."""
-    from attemptlake.operators.dedup import normalize_user_id
-
     checks = check_constraints(valid).select("batch_date", (~F.col("passes")).alias("failed"))
     keyed = valid.withColumn("user_id", normalize_user_id(F.col("user_id")))
     pairs = keyed.groupBy("batch_date", *NATURAL_KEY).agg(F.count(F.lit(1)).alias("_n"))
@@ -143,7 +141,7 @@ def clustered(df: DataFrame, partition: str) -> DataFrame:
     return df.hint("rebalance", partition)
 
 
-def _write_partitions(df: DataFrame, path: str, partition: str, fmt: str = "parquet", header: bool = False) -> None:
+def write_partitions(df: DataFrame, path: str, partition: str, fmt: str = "parquet", header: bool = False) -> None:
     writer = clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer = writer.partitionBy(partition)
     if fmt == "csv":
@@ -154,7 +152,7 @@ def _write_partitions(df: DataFrame, path: str, partition: str, fmt: str = "parq
 
 def write_quarantine(ann: DataFrame, path: str) -> None:
     """Write rejected records, replacing the partitions of the batches written."""
-    _write_partitions(rejected_rows(ann), path, "batch_date")
+    write_partitions(rejected_rows(ann), path, "batch_date")
 
 
 def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -162,7 +160,7 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     The batch day is the partition directory; the file columns are exactly
     the header."""
-    _write_partitions(report.select("batch_date", *REPORT_HEADER), path, "batch_date", fmt, header=True)
+    write_partitions(report.select("batch_date", *REPORT_HEADER), path, "batch_date", fmt, header=True)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

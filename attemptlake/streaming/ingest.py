@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from attemptlake.operators.report import daily_report
 from attemptlake.operators.validate import annotated, run_summary, valid_rows
-from attemptlake.plans.load import _write_partitions, append_new, write_quarantine, write_report
+from attemptlake.plans.load import append_new, write_partitions, write_quarantine, write_report
 from attemptlake.schema import FEED
 from attemptlake.sources.feed import attempts_table
 
@@ -70,10 +70,10 @@ class BatchHandler:
             if p.quarantine:
                 write_quarantine(ann, p.quarantine)
             if p.summary:
-                _write_partitions(run_summary(ann), p.summary, "batch_date")
+                write_partitions(run_summary(ann), p.summary, "batch_date")
             valid = valid_rows(ann)
             if p.valid:
-                _write_partitions(valid, p.valid, "batch_date")
+                write_partitions(valid, p.valid, "batch_date")
             if p.report:
                 write_report(daily_report(valid), p.report)
             if p.table:
@@ -91,7 +91,7 @@ class BatchHandler:
             if not days:
                 return
             table = table.where(F.col("dt").isin(days))
-        _write_partitions(day_metrics(table), self.paths.day_metrics, "dt")
+        write_partitions(day_metrics(table), self.paths.day_metrics, "dt")
 
 
 def start_ingest(
