@@ -182,6 +182,12 @@ def load_counts(spark, source_dir):
     return L.load_counts(validated_table(spark, source_dir), feed(spark, source_dir), stored(spark, source_dir))
 
 
+def daily_run_failures(spark, source_dir):
+    from attemptlake.plans.daily import run_failures
+
+    return run_failures(responses(spark, source_dir), valid(spark, source_dir))
+
+
 def redelivered_attempts(spark, source_dir):
     return L.redelivered_attempts(validated_table(spark, source_dir), stored(spark, source_dir))
 

@@ -76,3 +76,32 @@ def daily_load(
         return appended_rows(spark, paths.table, result)
     finally:
         ann.unpersist()
+
+
+def run_failures(responses: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per batch day: would the daily job abort, and why.
+
+    ``failed_fetches`` counts the day's API responses that are HTTP errors or
+    not a JSON array; ``too_long_user_id`` counts valid records breaking the
+    table's length rule. Either one aborts the run. One row per day present
+    in the responses or in the valid records."""
+    from pyspark.sql import functions as F
+
+    from attemptlake.sources.responses import fetch_failures
+
+    fetch = fetch_failures(responses).groupBy(
+        F.to_date(F.substring("window_start", 1, 10)).alias("batch_date")
+    ).agg(F.count(F.lit(1)).alias("failed_fetches"))
+    checks = check_constraints(valid).select("batch_date", "too_long_user_id", "passes")
+    days = responses.select(F.to_date(F.substring("window_start", 1, 10)).alias("batch_date")).union(
+        valid.select("batch_date")
+    ).distinct()
+    out = days.join(fetch, "batch_date", "left").join(checks, "batch_date", "left")
+    failed = F.coalesce(F.col("failed_fetches"), F.lit(0)).cast("bigint")
+    long_ids = F.coalesce(F.col("too_long_user_id"), F.lit(0)).cast("bigint")
+    return out.select(
+        "batch_date",
+        failed.alias("failed_fetches"),
+        long_ids.alias("too_long_user_id"),
+        ((failed > 0) | ~F.coalesce(F.col("passes"), F.lit(True))).alias("aborts"),
+    )

@@ -101,3 +101,15 @@ def test_extract_window(spark):
         (1, "2024-01-01 00:00:00.000000", "2024-01-01 23:59:59.999999")]
     assert extract_window(feed, dt.date(2024, 3, 1)).count() == 0
     assert F is not None
+
+
+def test_run_failures(spark):
+    from attemptlake.plans.daily import run_failures
+    from attemptlake.schema import VALID
+
+    responses = responses_df(spark, [(1, 500, ""), (2, 200, "[]")])
+    rows = [(dt.date(2024, 1, 1), 1, "u" * 33, None, None, None, None, "run", dt.datetime(2024, 1, 1, 1)),
+            (dt.date(2024, 1, 3), 2, "ok", None, None, None, None, "run", dt.datetime(2024, 1, 3, 1))]
+    out = {r.batch_date: r for r in run_failures(responses, spark.createDataFrame(rows, VALID)).collect()}
+    assert (out[dt.date(2024, 1, 1)].failed_fetches, out[dt.date(2024, 1, 1)].too_long_user_id) == (1, 1)
+    assert out[dt.date(2024, 1, 1)].aborts and not out[dt.date(2024, 1, 3)].aborts
