@@ -26,7 +26,7 @@ from attemptlake.operators import report as R
 from attemptlake.operators import validate as V
 from attemptlake.plans import load as L
 from attemptlake.plans.refresh import refresh_dashboard
-from attemptlake.schema import REPORT_HEADER
+from attemptlake.schema import ATTEMPT_COLUMNS, QUARANTINE, REPORT_HEADER, RUN_SUMMARY
 from attemptlake.sources import feed as S
 from attemptlake.sources import responses as RS
 
@@ -88,10 +88,18 @@ def fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return RS.fetch_failures(responses(spark, source_dir))
 
 
-def validate_responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid attempts decoded from whole responses (request_id, batch_date, seq first)."""
-    decoded = V.decode_variant(RS.decode_elements(responses(spark, source_dir)), "record")
-    return V.valid_rows(V.annotate(decoded), keys=("request_id", "batch_date", "seq"))
+def validate_responses(spark: SparkSession, source_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Valid attempts decoded from whole responses (request_id, batch_date, seq
+    first); invalid elements are written to a quarantine with their reason.
+
+    The annotated elements are written once, and both outputs read them."""
+    keys = ("request_id", "batch_date", "seq")
+    elements = RS.decode_elements(responses(spark, source_dir)).withColumn("payload", F.to_json("record"))
+    ann = V.annotate(V.decode_variant(elements, "record"))
+    ann = config.write_scratch(ann.select(*keys, "payload", "reason", "severity", *ATTEMPT_COLUMNS), "responses")
+    quarantine = quarantine_path or config.new_work_dir(spark, "response-quarantine")
+    L.write_partitions(V.rejected_rows(ann, keys=keys), quarantine, "batch_date")
+    return V.valid_rows(ann, keys=keys)
 
 
 def rejected_responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,16 +148,22 @@ def validate_attempts(spark, source_dir):
     return valid(spark, source_dir)
 
 
-def rejected_records(spark, source_dir):
-    return V.rejected_records(feed(spark, source_dir))
+def rejected_records(spark: SparkSession, source_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the quarantine table (partitioned by batch_date) and return its rows."""
+    path = quarantine_path or config.new_work_dir(spark, "quarantine")
+    L.write_quarantine(V.annotated(feed(spark, source_dir)), path)
+    return spark.read.schema(QUARANTINE).parquet(path).select(*QUARANTINE.names)
 
 
 def rejection_counts(spark, source_dir):
     return V.rejection_counts(V.annotated(feed(spark, source_dir)))
 
 
-def run_summary(spark, source_dir):
-    return V.run_summary(V.annotated(feed(spark, source_dir)))
+def run_summary(spark: SparkSession, source_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Write one summary row per batch (replacing earlier ones) and return them."""
+    path = summary_path or config.new_work_dir(spark, "summary")
+    L.write_partitions(V.run_summary(V.annotated(feed(spark, source_dir))), path, "batch_date")
+    return spark.read.schema(RUN_SUMMARY).parquet(path).select(*RUN_SUMMARY.names)
 
 
 def out_of_window_records(spark, source_dir):
