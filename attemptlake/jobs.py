@@ -288,6 +288,10 @@ def dau_attempts_regression(spark, source_dir):
     return D.dau_attempts_regression(attempts(spark, source_dir))
 
 
+def hot_students(spark, source_dir):
+    return D.hot_students(attempts(spark, source_dir))
+
+
 def approx_dau(spark, source_dir):
     return D.approx_dau(attempts(spark, source_dir))
 

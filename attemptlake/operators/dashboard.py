@@ -145,6 +145,23 @@ def dau_attempts_regression(attempts: DataFrame) -> DataFrame:
     )
 
 
+def hot_students(attempts: DataFrame, min_share_pct: float = 5.0) -> DataFrame:
+    """Per day, students holding at least ``min_share_pct`` percent of the
+    day's attempts (automated probe accounts, load tests), largest first.
+
+    Counts are aggregated per (day, student) with partial aggregation before
+    the shuffle, so a student with a large share is one pre-summed row per
+    task; the per-day totals are then one row per day."""
+    per_user = attempts.groupBy("dt", "user_id").agg(F.count(F.lit(1)).alias("attempt_cnt"))
+    per_day = per_user.groupBy("dt").agg(F.sum("attempt_cnt").alias("_day_total"))
+    out = per_user.join(per_day, "dt").withColumn("share_pct", share_pct(F.col("attempt_cnt"), F.col("_day_total")))
+    return (
+        out.where(F.col("share_pct") >= F.lit(min_share_pct))
+        .select("dt", "user_id", "attempt_cnt", "share_pct")
+        .orderBy("dt", F.desc("attempt_cnt"), "user_id")
+    )
+
+
 # HyperLogLog++ with 1% relative standard deviation: estimates stay well within
 # a 5% error bound while aggregating in one pass with fixed-size sketches.
 APPROX_RSD = 0.01

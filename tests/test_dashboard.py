@@ -109,3 +109,19 @@ def test_date_filter_bounds(table):
     assert D.date_filter(df).count() == len(rows)
     assert D.date_filter(df, lo, hi).count() == sum(1 for r in rows if lo <= r.dt <= hi)
     assert D.date_filter(df, start=lo).count() == sum(1 for r in rows if r.dt >= lo)
+
+
+def test_hot_students(table):
+    df, rows = table
+    per_user, per_day_total = Counter(), Counter()
+    for r in rows:
+        per_user[(r.dt, r.user_id)] += 1
+        per_day_total[r.dt] += 1
+    want = {k: c for k, c in per_user.items() if c * 100 / per_day_total[k[0]] >= 5.0}
+    got = D.hot_students(df).collect()
+    assert {(r.dt, r.user_id): r.attempt_cnt for r in got} == want
+    hottest = Counter()
+    for (d, u), c in per_user.items():
+        hottest[u] += c
+    top_user = hottest.most_common(1)[0][0]
+    assert any(r.user_id == top_user for r in got)
