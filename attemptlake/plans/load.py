@@ -167,6 +167,34 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _id_log(table_path: str) -> str:
+    # A folder starting with "_" is ignored by scans of the table itself.
+    return f"{table_path}/_id_log"
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def id_floor(spark: SparkSession, table_path: str) -> int:
+    """The largest id the table may hold.
+
+    Each append first logs the highest id it will assign, so this reads a
+    one-row-per-load log instead of the table's id column; a table without
+    a log (written by other means) is scanned once."""
+    log = _id_log(table_path)
+    if _path_exists(spark, log):
+        got = spark.read.parquet(log).agg(F.max("max_id")).first()[0]
+        if got is not None:
+            return int(got)
+    return attempts_table(spark, table_path).agg(F.max("id")).first()[0] or 0
+
+
+def _log_ids(spark: SparkSession, table_path: str, max_assigned: int) -> None:
+    spark.createDataFrame([(int(max_assigned),)], "max_id bigint").write.mode("append").parquet(_id_log(table_path))
+
+
 def append_new(spark: SparkSession, valid: DataFrame, table_path: str) -> LoadResult:
     """Append the new attempts of the batches in ``valid`` to the table.
 
@@ -183,14 +211,20 @@ def append_new(spark: SparkSession, valid: DataFrame, table_path: str) -> LoadRe
     # One value per calendar day the batches touch: bounded by the calendar.
     days = [r.dt for r in candidates.select(F.to_date("created_at").alias("dt")).distinct().collect()]
     table = attempts_table(spark, table_path)
-    base = table.agg(F.max("id")).first()[0] or 0
+    base = id_floor(spark, table_path)
     if not days:
         k.unpersist()
         return LoadResult(base, [], failed)
     existing = table.where(F.col("dt").isin(days))
     fresh = drop_stored(first_per_key(candidates, normalized=True), existing)
     rows = assign_ids(fresh, F.lit(base).cast("bigint")).select(*TABLE_COLUMNS)
-    clustered(rows, "dt").write.mode("append").partitionBy("dt").parquet(table_path)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    top = rows.agg(F.max("id")).first()[0]
+    if top is not None:
+        # Logged before the append: a crash in between leaves a gap, never a reused id.
+        _log_ids(spark, table_path, top)
+        clustered(rows, "dt").write.mode("append").partitionBy("dt").parquet(table_path)
+    rows.unpersist()
     k.unpersist()
     return LoadResult(base, sorted(days), failed)
 
@@ -223,3 +257,5 @@ def load_batches(
 def init_table(table: DataFrame, table_path: str) -> None:
     """Create a table at ``table_path`` holding the rows of ``table``."""
     clustered(table.select(*TABLE_COLUMNS), "dt").write.mode("errorifexists").partitionBy("dt").parquet(table_path)
+    spark = table.sparkSession
+    _log_ids(spark, table_path, attempts_table(spark, table_path).agg(F.max("id")).first()[0] or 0)

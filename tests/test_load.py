@@ -149,3 +149,20 @@ def test_redelivered_attempts_match_model(spark, data_dir):
     got = {r.batch_date: (r.repeated_rows, r.verdict_changed)
            for r in L.redelivered_attempts(V.validate_attempts(feed), stored).collect()}
     assert {k: v for k, v in got.items() if v != (0, 0)} == want
+
+
+def test_id_floor_comes_from_the_log(spark, scratch):
+    table = f"{scratch}/attempts"
+    stored = spark.createDataFrame(
+        [(40, "s", None, None, None, True, "submit", dt.datetime(2024, 1, 1, 9), D1)], ATTEMPTS)
+    L.init_table(stored, table)
+    assert L.id_floor(spark, table) == 40
+    rows = [(D2, 5, payload("a")), (D2, 9, payload("b")), (D3, 2, payload("c"))]
+    L.append_new(spark, V.validate_attempts(feed_df(spark, rows)), table)
+    ids = sorted(r.id for r in attempts_table(spark, table).collect())
+    assert ids[0] == 40 and len(set(ids)) == 4
+    assert L.id_floor(spark, table) >= ids[-1]
+    more = [(D3, 3, payload("d"))]
+    L.append_new(spark, V.validate_attempts(feed_df(spark, more)), table)
+    new_id = attempts_table(spark, table).where("user_id = 'd'").first().id
+    assert new_id > ids[-1]
