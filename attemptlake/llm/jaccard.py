@@ -27,20 +27,21 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attemptlake.config import write_scratch
 from attemptlake.llm.components import connected_components
-from attemptlake.llm.words import chunks, shingle_sets
+from attemptlake.llm.membership import rows_listed, rows_not_listed
+from attemptlake.llm.words import chunks, shingle_sets, text_batches
 
 #: N-grams that are put last in the order of columns, at most (8 bytes each). It
 #: bounds what is broadcast; results are the same for any choice of them.
 FREQUENT = 1 << 17
 #: Hashes counted together in a task.
-COUNTED = 4 << 20
-#: Columns under which a set is first compared with one other set.
-FIRST_COLUMNS = 3
+COUNTED = 1 << 20
+#: Members of a large group that a set outside it is compared with at first.
+MEMBERS = 16
 
 
 def _frequent(docs: DataFrame, width: int) -> np.ndarray:
@@ -109,21 +110,18 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 
 def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-    pairs = zip(left.to_pylist(), right.to_pylist())
-    read = partial(np.frombuffer, dtype=np.uint64)
-    return pa.array([len(np.intersect1d(read(a), read(b), assume_unique=True)) for a, b in pairs], pa.int64())
+    def read(grams: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(grams.as_buffer(), dtype=np.uint64)
+
+    return pa.array([len(np.intersect1d(read(a), read(b), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
 
 
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough."""
     overlap = F.arrow_udf(_overlap, "bigint")
     pairs = write_scratch(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
-    sets = (
-        docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
-        .mapInArrow(partial(_whole_sets, width=width), "doc_id bigint, grams binary")
-    )
-    sets = write_scratch(sets, "sets")
+    wanted = rows_listed(docs, "doc_id", pairs.select("a").union(pairs.select("b")))
+    sets = write_scratch(wanted.mapInArrow(partial(_whole_sets, width=width), "doc_id bigint, grams binary"), "sets")
     a, b = (sets.select(F.col("doc_id").alias(k), F.col("grams").alias(f"grams_{k}")) for k in "ab")
     size_a, size_b = (F.octet_length(f"grams_{k}") / 8 for k in "ab")
     return (
@@ -144,7 +142,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ``component_id`` is the smallest id that links reach, the own id included.
     Documents without words link with nothing; rows without an id get a null
     component; rows that repeat an id and its text get equal results."""
-    docs = docs.select("doc_id", "text")
+    docs = text_batches(docs).select("doc_id", "text")
     block = partial(_first_block, width=width, percent=percent, frequent=_frequent(docs, width))
     table = write_scratch(
         docs.mapInArrow(block, "doc_id bigint, n bigint, digest binary, grams array<bigint>"), "ngram-sets"
@@ -152,20 +150,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # Equal sets are one row of the matrix, named by their smallest document.
     rows = table.where("n > 0 and doc_id is not null")
     rows = rows.groupBy("digest", "n").agg(F.min("doc_id").alias("id"))
-    named = table.where("n > 0").join(rows.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    others = table.where("n > 0 and doc_id is not null").select("doc_id", "digest", "n").join(rows, ["digest", "n"])
+    named = rows_not_listed(table.where("n > 0 and doc_id is not null"), "doc_id", others.where("doc_id > id").select("doc_id"))
     entries = named.select(F.col("doc_id").alias("id"), "n", F.posexplode("grams").alias("at", "gram"))
     # A column with one entry adds nothing to the product.
     shared = entries.groupBy("gram").count().where("count > 1")
     entries = write_scratch(entries.join(shared.select("gram"), "gram"), "first-block")
 
-    first = entries.where(F.col("at") < FIRST_COLUMNS)
-    hubs = first.groupBy("gram").agg(F.min_by("id", F.xxhash64("gram", "id")).alias("b"))
-    pairs = first.join(hubs, "gram").where("id <> b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-    links = write_scratch(_links(pairs.distinct(), docs, width, percent), "links")
-    groups = connected_components(links)
-
-    crossing = _crossing_pairs(entries, groups, percent)
-    links = links.unionByName(_links(crossing, docs, width, percent))
+    # In large columns every set first meets one other, then those still apart from
+    # a large group meet several of its members. Last, whatever is left meets.
+    links = _links(_first_pairs(entries), docs, width, percent)
+    for further in (_sampled_pairs, partial(_crossing_pairs, percent=percent)):
+        links = write_scratch(links, "links")
+        mixed = _mixed_columns(entries, connected_components(links))
+        links = links.unionByName(_links(further(mixed), docs, width, percent))
     groups = connected_components(links)
 
     named = rows.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -178,23 +176,52 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
 
 
-def _crossing_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that the first block cannot rule out."""
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+
+def _first_pairs(entries: DataFrame) -> DataFrame:
+    """Sets in large columns, each with one other set.
+
+    Near copies mostly choose the same column, and so the same partner."""
+    hubs = entries.groupBy("gram").agg(F.min_by("id", F.xxhash64("id")).alias("hub"), F.count("*").alias("n"))
+    large = hubs.where(F.col("n") >= MEMBERS).drop("n")
+    own = entries.join(large, "gram").groupBy("id").agg(F.min_by("hub", F.xxhash64("gram")).alias("hub"))
+    return own.where("id <> hub").select(*_pair("id", "hub")).distinct()
+
+
+def _mixed_columns(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of columns where several groups meet, with the largest one there."""
     entries = entries.join(groups, F.col("id") == F.col("node"), "left").select(
         "gram", "id", "n", "at", F.coalesce("component", "id").alias("group")
     )
+    sizes = entries.groupBy("gram", "group").count()
+    largest = sizes.groupBy("gram").agg(
+        F.max_by("group", F.struct("count", "group")).alias("main"), F.max("count").alias("main_size"), F.count("*").alias("groups")
+    )
+    return write_scratch(entries.join(largest.where("groups > 1").drop("groups"), "gram"), "mixed")
+
+
+def _sampled_pairs(mixed: DataFrame) -> DataFrame:
+    """Sets outside a large group, each with up to ``MEMBERS`` of its members."""
+    large = mixed.where(F.col("main_size") >= MEMBERS)
+    own = large.where("group <> main").groupBy("id").agg(F.min_by("gram", F.xxhash64("gram")).alias("gram"))
+    part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(MEMBERS))
+    members = large.where("group = main").groupBy("gram", part).agg(F.min_by("id", F.xxhash64("id", "gram")).alias("member"))
+    return own.join(members, "gram").select(*_pair("id", "member")).distinct()
+
+
+def _crossing_pairs(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that the first block cannot rule out."""
     # In each column the largest group needs no comparison with itself, so only
     # the other sets look for partners there.
-    sizes = entries.groupBy("gram", "group").count()
-    largest = sizes.groupBy("gram").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
-    mixed = entries.join(largest.where("groups > 1").select("gram", "main"), "gram")
     a = mixed.where(F.col("group") != F.col("main")).select("gram", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "at", "group")))
     b = mixed.select("gram", "main", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "group")))
     close = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
     once = (F.col("group_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
     met = a.join(b, "gram").where((F.col("group_a") != F.col("group_b")) & once & close)
     met = met.select(
-        F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b"), (F.col("n_a") + F.col("n_b")).alias("sizes"),
+        *_pair("id_a", "id_b"), (F.col("n_a") + F.col("n_b")).alias("sizes"),
         F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")).alias("left"),
     )
     # What is left at the last meeting counts that meeting itself.
@@ -217,5 +244,4 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     All columns stay. Documents without words or without an id stay too, and rows
     that share an id stay or go together."""
     groups = similar_documents(docs, width, percent)
-    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    return rows_not_listed(docs, "doc_id", write_scratch(groups.where("component_id < doc_id").select("doc_id"), "copies"))

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.llm.words import text_batches
+
 #: Longer labelled texts are left out of a fit (they are still scored whole).
 MAX_EXAMPLE_BYTES = 1 << 17
 
@@ -38,7 +40,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     # At most 2 * per_class ids of 8 bytes: safe to broadcast at any corpus size.
     ids = F.broadcast(picked[0].unionByName(picked[1]))
     rows = (
-        docs.select("doc_id", "text")
+        text_batches(docs)
+        .select("doc_id", "text")
         .join(ids, F.col("doc_id") == F.col("example_id"))
         .where(F.octet_length("text") <= MAX_EXAMPLE_BYTES)
         .select("doc_id", "text", "y")

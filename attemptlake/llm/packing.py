@@ -25,14 +25,14 @@ from tokenizers import Tokenizer
 
 from attemptlake.config import write_scratch
 from attemptlake.llm.blockmax import spans
-from attemptlake.llm.words import chunks, split_words
+from attemptlake.llm.words import chunks, split_words, text_batches
 
 CAPACITY = 2048
 END_ID = 1
 #: Remainders that one task packs together.
 GROUP = 32_768
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 PLACED = PIECE + ", sequence_id bigint, offset bigint"
@@ -179,7 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     an id are packed as documents of their own."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    pieces = write_scratch(docs.select("doc_id", "text").mapInArrow(partial(_pieces, definition=definition), PIECE), "pieces")
+    pieces = write_scratch(text_batches(docs).select("doc_id", "text").mapInArrow(partial(_pieces, definition=definition), PIECE), "pieces")
     groups = -(-pieces.count() // GROUP) or 1
     dealt = pieces.withColumn("group_no", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
     return dealt.groupBy("group_no").applyInArrow(_place, PLACED)

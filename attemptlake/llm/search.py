@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attemptlake.llm.blockmax import BlockMaxIndex
-from attemptlake.llm.words import chunks, hash_words, split_words
+from attemptlake.llm.words import chunks, hash_words, split_words, text_batches
 
 K1, B = 1.2, 0.75
 RESULTS = 10
@@ -25,7 +25,7 @@ RESULTS = 10
 SHARD = 8192
 QUERY_BLOCK = 4096
 #: Word occurrences counted together in a task.
-COUNTED = 4 << 20
+COUNTED = 1 << 20
 
 FOUND = "query_id bigint, doc_id bigint, score double"
 
@@ -105,7 +105,7 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = RESULTS) -> D
     white space). A query does not find its own id; ties go to the smaller id.
     Documents that share no word with a query are not found, so null or empty
     texts neither find nor are found. Rows without an id take no part."""
-    docs, queries = (t.select("doc_id", "text").where("doc_id is not null and text is not null") for t in (docs, queries))
+    docs, queries = (t.select("doc_id", "text").where("doc_id is not null and text is not null") for t in (text_batches(docs), queries))
     size = docs.agg(F.count("*").alias("n"), F.avg(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).alias("mean")).first()
     held = docs.select("text").mapInArrow(_document_counts, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
     idf = F.log(1 + (size["n"] - F.col("n") + 0.5) / (F.col("n") + 0.5))

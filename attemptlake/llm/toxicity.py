@@ -50,9 +50,9 @@ def _terms(text: str | None) -> Counter:
     return words + stems
 
 
-def _telling_terms(counts: list[Counter], y: np.ndarray) -> list[str]:
+def _telling_terms(texts: list[str], y: np.ndarray) -> list[str]:
     """Terms whose document share differs between the classes beyond chance."""
-    per_class = [Counter(t for c, v in zip(counts, y) if v == k for t in c) for k in (0, 1)]
+    per_class = [Counter(t for text, v in zip(texts, y) if v == k for t in _terms(text)) for k in (0, 1)]
     n = [max(1, int((y == k).sum())) for k in (0, 1)]
     terms = sorted(set(per_class[0]) | set(per_class[1]))
     a, b = (np.array([c[t] for t in terms], dtype=float) for c in per_class)
@@ -130,10 +130,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4_000) ->
     sample = labelled_sample(docs, labels, "toxic", per_class)
     texts, y, weight = sample["text"].to_pylist(), sample["y"].to_numpy(), sample["weight"].to_numpy()
     apart = np.arange(len(y)) % 4 == 3
-    counts = [_terms(t) for t, a in zip(texts, apart) if not a]
+    examples = [t for t, a in zip(texts, apart) if not a]
     toxic, votes = y[~apart], weight[~apart]
-    terms = {t: i for i, t in enumerate(_telling_terms(counts, toxic))}
-    held = [Counter({terms[t]: n for t, n in c.items() if t in terms}) for c in counts]
+    terms = {t: i for i, t in enumerate(_telling_terms(examples, toxic))}
+    held = [Counter({terms[t]: n for t, n in _terms(text).items() if t in terms}) for text in examples]
     share = np.zeros(len(terms))
     for c, w in zip(held, votes):
         share[list(c)] += w

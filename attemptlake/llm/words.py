@@ -8,9 +8,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
+#: Rows that Spark hands to a task's Python at once. Texts may be long, and the
+#: default of 10,000 would hold much memory on both sides.
+BATCH_ROWS = 2_000
 #: Text handled at once in a task; bounds its memory, never what is processed.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
+
+
+def text_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that passes texts to Python in small batches."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs
 
 
 def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -22,6 +32,8 @@ def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     for end in ends.tolist():
         if end > start:
             yield batch.slice(start, end - start)
+            # Workers live on after a task and would keep what they once used.
+            pa.default_memory_pool().release_unused()
         start = end
 
 
