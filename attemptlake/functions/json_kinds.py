@@ -7,29 +7,32 @@ VARIANT keeps the JSON kind of each value, which the record rules depend on.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.functions.barriers import fence
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def with_parsed_json(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add column ``out``: the VARIANT of JSON text column ``text``, null when
-    the text is not JSON.
-
-    An object with a repeated key keeps the key's last value, as Python's
-    decoder does; the parser option for this is fixed when the column is
-    built, and the session's own setting is restored afterwards.
-    """
-    spark = df.sparkSession
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
-    try:
-        return df.withColumn(out, F.try_parse_json(F.col(text)))
-    finally:
-        spark.conf.set(key, before)
+    the text as a whole is not one JSON value.
+
+    The parser stops after the first value and ignores what follows. So the
+    text is parsed as the first element of an array with a closing mark as the
+    second; the mark is only found there if the text is one value and no more.
+    An object with a repeated key keeps the key's last value, as Python's decoder
+    does. Spark reads that option whenever it copies a plan, so it stays switched
+    on in the session."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{mark}"]')))
+    df = fence(df.withColumn(out, wrapped))
+    whole = F.try_variant_get(F.col(out), "$[1]", "string") == mark
+    return df.withColumn(out, F.when(whole, F.try_variant_get(F.col(out), "$[0]", "variant")))
 
 
 def is_json_object_text(text: Column) -> Column:

@@ -17,8 +17,8 @@ from attemptlake.functions.barriers import fence
 from attemptlake.functions.pyfallback import parse_passback_literal
 from attemptlake.schema import PASSBACK_KEYS
 
-# A quoted string with no quote, backslash or control character inside.
-_STR = r"""[uU]?(?:'[^'"\\\x00-\x1F\x7F]*'|"[^'"\\\x00-\x1F\x7F]*")"""
+# A quoted string with no quote, backslash or line break inside.
+_STR = r"""[uU]?(?:'[^'"\\\x00-\x1F]*'|"[^'"\\\x00-\x1F]*")"""
 _VALUE = rf"(?:{_STR}|None)"
 _PAIR = rf"{_STR} *: *{_VALUE}"
 FLAT_DICT = rf"^\{{ *(?:{_PAIR} *(?:, *{_PAIR} *)*(?:, *)?)?\}}\z"

@@ -9,7 +9,7 @@ day or a hot student is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptlake.functions.rates import success_rate
@@ -42,13 +42,17 @@ def daily_type_counts(valid: DataFrame) -> DataFrame:
 def gap_fill(counts: DataFrame) -> DataFrame:
     """Every day from each batch's first to last day, empty days as zeros.
 
-    The spine is built from the aggregated rows (one per batch and day), so
-    its size does not depend on the number of attempts."""
-    bounds = counts.groupBy("batch_date").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    spine = bounds.select("batch_date", F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    filled = spine.join(counts, ["batch_date", "day"], "left")
-    return filled.select(
-        "batch_date", "day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS]
+    Each row also stands for the empty days up to the batch's next one, so the
+    counts are computed once and never joined with themselves. The window sees
+    one row per batch and day."""
+    following = F.lead("day").over(Window.partitionBy("batch_date").orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    days = counts.withColumn("_until", until)
+    days = days.select("*", F.posexplode(F.sequence("day", "_until")).alias("_after", "_day"))
+    own = F.col("_after") == 0
+    return days.select(
+        "batch_date", F.col("_day").alias("day"),
+        *[F.when(own, F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in _COUNTS],
     )
 
 

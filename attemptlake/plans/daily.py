@@ -25,7 +25,7 @@ from attemptlake.operators.constraints import check_constraints
 from attemptlake.operators.report import daily_report
 from attemptlake.operators.validate import annotated, run_summary, valid_rows
 from attemptlake.plans.load import append_new, appended_rows, write_partitions, write_quarantine, write_report
-from attemptlake.sources.feed import extract_window
+from attemptlake.sources.feed import extract_window, window_for
 
 
 class ConstraintViolation(RuntimeError):
@@ -55,12 +55,13 @@ def daily_load(
     name of each completed stage, for progress reporting.
     """
     stage = on_stage or (lambda _name: None)
+    day, _, _ = window_for(run_date)
     batch = extract_window(feed, run_date).select("batch_date", "seq", "payload")
     ann = annotated(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_quarantine(ann, paths.quarantine)
+        write_quarantine(ann, paths.quarantine, days=[day])
         stage("quarantine")
-        write_partitions(run_summary(ann), paths.summary, "batch_date")
+        write_partitions(run_summary(ann), paths.summary, "batch_date", days=[day])
         stage("summary")
         valid = valid_rows(ann)
         broken = [r for r in check_constraints(valid).collect() if not r.passes]
@@ -71,7 +72,7 @@ def daily_load(
             )
         result = append_new(spark, valid, paths.table)
         stage("load")
-        write_report(daily_report(valid), paths.report)
+        write_report(daily_report(valid), paths.report, days=[day])
         stage("report")
         return appended_rows(spark, paths.table, result)
     finally:

@@ -10,16 +10,18 @@ the same batches again appends nothing.
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from attemptlake.operators.constraints import check_constraints, passing_batches
 from attemptlake.operators.dedup import assign_ids, drop_stored, first_per_key, keyed, max_id, normalize_user_id
 from attemptlake.operators.validate import rejected_rows, valid_rows
-from attemptlake.schema import NATURAL_KEY, REPORT_HEADER, TABLE_COLUMNS
+from attemptlake.schema import NATURAL_KEY, REPORT, REPORT_HEADER, TABLE_COLUMNS
 from attemptlake.sources.feed import attempts_table
 
 
@@ -141,30 +143,43 @@ def clustered(df: DataFrame, partition: str) -> DataFrame:
     return df.hint("rebalance", partition)
 
 
-def write_partitions(df: DataFrame, path: str, partition: str, fmt: str = "parquet", header: bool = False) -> None:
-    writer = clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer = writer.partitionBy(partition)
-    if fmt == "csv":
-        writer.option("header", header).csv(path)
-    else:
-        writer.parquet(path)
+def write_partitions(
+    df: DataFrame, path: str, partition: str, fmt: str = "parquet", header: bool = False, days: Iterable[_dt.date] = ()
+) -> None:
+    """Write ``df`` by ``partition``, replacing the partitions it has rows for.
 
+    ``days`` names partitions to replace in any case: without rows now, they
+    become empty, so nothing of an earlier run is left there."""
+    def save(rows: DataFrame) -> DataFrameWriter:
+        return rows.write.mode("overwrite").format(fmt).option("header", header)
 
-def write_quarantine(ann: DataFrame, path: str) -> None:
-    """Write rejected records, replacing the partitions of the batches written."""
-    write_partitions(rejected_rows(ann), path, "batch_date")
+    writer = save(clustered(df, partition)).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).save(path)
+    if days := set(days):
+        filled = {r[0] for r in df.where(F.col(partition).isin(*days)).select(partition).distinct().collect()}
+        none = df.sparkSession.createDataFrame([], df.drop(partition).schema)
+        for day in days - filled:
+            save(none).save(f"{path}/{partition}={day}")
 
 
-def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write report rows under the fixed header, replacing each batch's rows.
+def write_quarantine(ann: DataFrame, path: str, days: Iterable[_dt.date] = ()) -> None:
+    """Write rejected records, replacing the partitions of the batches written
+    and of ``days``."""
+    write_partitions(rejected_rows(ann), path, "batch_date", days=days)
+
+
+def write_report(report: DataFrame, path: str, fmt: str = "parquet", days: Iterable[_dt.date] = ()) -> None:
+    """Write report rows under the fixed header, replacing each batch's rows
+    and those of ``days``.
 
     The batch day is the partition directory; the file columns are exactly
     the header."""
-    write_partitions(report.select("batch_date", *REPORT_HEADER), path, "batch_date", fmt, header=True)
+    write_partitions(report.select("batch_date", *REPORT_HEADER), path, "batch_date", fmt, header=True, days=days)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The report table; without any report yet it has no rows."""
+    return spark.read.schema(REPORT).parquet(path)
 
 
 def _id_log(table_path: str) -> str:

@@ -123,6 +123,13 @@ REPORT_HEADER = [
     "submit_cnt",
 ]
 
+REPORT = T.StructType(
+    [T.StructField("batch_date", T.DateType()), T.StructField("created_at", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in REPORT_HEADER[1:4]]
+    + [T.StructField("success_rate", T.DoubleType())]
+    + [T.StructField(c, T.LongType()) for c in REPORT_HEADER[5:]]
+)
+
 RUN_SUMMARY = T.StructType(
     [
         T.StructField("batch_date", T.DateType()),

@@ -1,7 +1,6 @@
 """Plain-Python sequential loader: the brute-force statement of a load.
 
-Batches are loaded one after another in ascending batch_date: validate each
-record, fail the batch if a normalized user id is longer than 32 characters,
+Batches of valid rows are loaded one after another in ascending batch_date: fail the batch if a normalized user id is longer than 32 characters,
 keep the lowest-seq row per natural key, skip keys already held, append.
 """
 
@@ -9,8 +8,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from tests.record_model import validate
-
 
 def normalize(user_id: str) -> str:
     if len(user_id) <= 32:
@@ -18,20 +15,10 @@ def normalize(user_id: str) -> str:
     return user_id[:32] + user_id[32:].rstrip(" ")
 
 
-def valid_rows(feed):
-    """(batch_date, seq, row7) for each valid feed row; feed = [(batch_date, seq, payload)]."""
-    out = []
-    for bd, seq, payload in feed:
-        reason, row = validate(payload)
-        if reason is None:
-            out.append((bd, seq, row))
-    return out
-
-
-def sequential_load(feed, stored_keys):
-    """Return (inserted {key: (batch_date, seq, row7)}, per-batch stats)."""
+def sequential_load(valid, stored_keys):
+    """``valid`` holds (batch_date, seq, the seven attempt columns). Return (inserted {key: (batch_date, seq, row7)}, per-batch stats)."""
     by_batch = defaultdict(list)
-    for bd, seq, row in valid_rows(feed):
+    for bd, seq, row in valid:
         by_batch[bd].append((seq, row))
     held = set(stored_keys)
     inserted = {}
@@ -55,13 +42,13 @@ def sequential_load(feed, stored_keys):
     return inserted, stats
 
 
-def redelivered(feed, stored_rows):
+def redelivered(valid, stored_rows):
     """{batch_date: (repeated_rows, verdict_changed)}; stored_rows = {key: verdict}."""
-    inserted, _ = sequential_load(feed, list(stored_rows))
+    inserted, _ = sequential_load(valid, list(stored_rows))
     kept = {k: (None, None, v) for k, v in stored_rows.items()}
     kept.update({k: (bd, seq, row[4]) for k, (bd, seq, row) in inserted.items()})
     out = {}
-    for bd, seq, row in valid_rows(feed):
+    for bd, seq, row in valid:
         key = (normalize(row[0]), row[5], row[6])
         if key not in kept:
             continue

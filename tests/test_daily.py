@@ -69,3 +69,13 @@ def test_empty_day_is_not_an_error(spark, scratch):
     f = feed(spark, [(dt.date(2024, 1, 1), 1, payload("a"))])
     out = daily_load(spark, f, dt.date(2024, 3, 1), paths(scratch))
     assert out.count() == 0
+
+
+def test_corrected_refetch_replaces_quarantine_and_report(spark, scratch):
+    day, p = dt.date(2024, 1, 2), paths(scratch)
+    daily_load(spark, feed(spark, [(day, 1, payload("a", 2)), (day, 2, "null")]), dt.date(2024, 1, 3), p)
+    assert spark.read.parquet(p.quarantine).count() == 1
+    daily_load(spark, feed(spark, [(day, 1, payload("a", 2))]), dt.date(2024, 1, 3), p)
+    assert spark.read.parquet(p.quarantine).count() == 0
+    daily_load(spark, feed(spark, [(day, 1, "null")]), dt.date(2024, 1, 3), p)
+    assert spark.read.parquet(p.report).count() == 0

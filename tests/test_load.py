@@ -89,7 +89,7 @@ def test_missing_table_reads_empty_with_schema(spark, scratch):
 def odd(spark, data_dir):
     feed = read_feed(spark, f"{data_dir}/odd/attempt_feed.parquet")
     stored = attempts_table(spark, f"{data_dir}/odd/stored_attempts.parquet")
-    raw = [(r.batch_date, r.seq, r.payload) for r in feed.collect()]
+    raw = [(r.batch_date, r.seq, tuple(r[c] for c in V.ATTEMPT_COLUMNS)) for r in V.validate_attempts(feed).collect()]
     keys = [(r.user_id, r.attempt_type, r.created_at) for r in stored.collect()]
     inserted, stats = sequential_load(raw, keys)
     return feed, stored, inserted, stats
@@ -143,7 +143,7 @@ def test_redelivered_attempts_match_model(spark, data_dir):
 
     feed = read_feed(spark, f"{data_dir}/odd/attempt_feed.parquet")
     stored = attempts_table(spark, f"{data_dir}/odd/stored_attempts.parquet")
-    raw = [(r.batch_date, r.seq, r.payload) for r in feed.collect()]
+    raw = [(r.batch_date, r.seq, tuple(r[c] for c in V.ATTEMPT_COLUMNS)) for r in V.validate_attempts(feed).collect()]
     verdicts = {(r.user_id, r.attempt_type, r.created_at): r.is_correct for r in stored.collect()}
     want = redelivered(raw, verdicts)
     got = {r.batch_date: (r.repeated_rows, r.verdict_changed)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from attemptlake.operators import report as R
+from attemptlake.operators.validate import validate_attempts
 from attemptlake.schema import VALID
 
 B = dt.date(2024, 1, 5)
@@ -73,3 +74,11 @@ def test_type_counts_add_up(spark, data_dir):
 
 def test_empty_input_gives_no_rows(spark):
     assert R.daily_report(valid_df(spark, [])).count() == 0
+
+
+def test_record_with_a_repeated_key_counts(spark):
+    # Made-up record that names a key twice; the last value holds.
+    text = ('{"lti_user_id": "a", "lti_user_id": "b", "attempt_type": "run", '
+            '"created_at": "2024-01-01 10:00:00.1", "passback_params": "{}"}')
+    feed = spark.createDataFrame([(B, 1, text)], "batch_date date, seq bigint, payload string")
+    assert [r.total_attempts for r in R.daily_report(validate_attempts(feed)).collect()] == [1]

@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from attemptlake.operators import validate as V
 from attemptlake.schema import ATTEMPTS
 from attemptlake.sources import api as A
@@ -27,10 +25,11 @@ def test_decode_and_failures(spark):
     df = responses_df(spark, [
         (1, 200, f"[{REC}, null, 5, {REC}]"), (2, 200, "[]"), (3, 500, f"[{REC}]"),
         (4, 200, None), (5, 200, ""), (6, 200, f"[{REC}"), (7, 200, json.dumps({"data": []})),
-        (8, 429, "<html>slow down</html>")])
+        (8, 429, "<html>slow down</html>"), (9, 200, "[1] x"), (10, 200, "[1][2]"), (11, 200, "[1]] x")])
     fails = {r.request_id: r.failure for r in RS.fetch_failures(df).collect()}
     assert fails == {3: "http_error", 4: "not_json_array", 5: "not_json_array", 6: "not_json_array",
-                     7: "not_json_array", 8: "http_error"}
+                     7: "not_json_array", 8: "http_error", 9: "not_json_array", 10: "not_json_array",
+                     11: "not_json_array"}
     decoded = RS.decode_payload(df).orderBy("request_id", "seq").collect()
     assert [(r.request_id, r.seq) for r in decoded] == [(1, 1), (1, 2), (1, 3), (1, 4)]
     assert json.loads(decoded[0].payload) == json.loads(REC) and decoded[1].payload == "null"
@@ -100,7 +99,6 @@ def test_extract_window(spark):
     assert [(r.seq, r.window_start, r.window_end) for r in out] == [
         (1, "2024-01-01 00:00:00.000000", "2024-01-01 23:59:59.999999")]
     assert extract_window(feed, dt.date(2024, 3, 1)).count() == 0
-    assert F is not None
 
 
 def test_run_failures(spark):

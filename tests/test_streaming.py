@@ -9,7 +9,7 @@ from attemptlake.operators import validate as V
 from attemptlake.plans import load as L
 from attemptlake.schema import ATTEMPTS, QUARANTINE
 from attemptlake.sources.feed import attempts_table
-from attemptlake.streaming.ingest import IngestPaths, run_ingest
+from attemptlake.streaming.ingest import IngestPaths, land_days, run_ingest
 
 
 def payload(user, day, verdict=1):
@@ -25,11 +25,8 @@ def build_feed(spark):
         rows += [(bd, d * 100 + 1, payload(f"u{d}", d)), (bd, d * 100 + 2, payload("hot", d)),
                  (bd, d * 100 + 3, payload("late", 1, verdict=d % 2)), (bd, d * 100 + 4, "[]")]
     rows.append((dt.date(2024, 1, 4), 499, payload("x" * 40, 4)))
-    return spark.createDataFrame(rows, "batch_date date, seq bigint, payload string")
-
-
-def land(feed, path, cond):
-    feed.where(cond).repartition("batch_date").write.mode("append").partitionBy("batch_date").parquet(path)
+    return spark.createDataFrame(rows, "batch_date date, seq bigint, payload string").withColumn(
+        "fetched_at", F.lit(None).cast("timestamp_ntz"))
 
 
 def test_stream_equals_batch_with_restart(spark, scratch):
@@ -42,14 +39,17 @@ def test_stream_equals_batch_with_restart(spark, scratch):
     L.append_new(spark, V.validate_attempts(feed), batch_table)
     want = {(r.user_id, r.created_at, r.is_correct) for r in attempts_table(spark, batch_table).collect()}
 
-    table, landing, ckpt = f"{scratch}/stream", f"{scratch}/landing", f"{scratch}/ckpt"
+    table, landing, done, ckpt = (f"{scratch}/{n}" for n in ("stream", "landing", "done", "ckpt"))
     L.init_table(stored, table)
-    paths = IngestPaths(table=table, quarantine=f"{scratch}/q", day_metrics=f"{scratch}/m")
-    land(feed, landing, F.col("batch_date") <= "2024-01-03")
-    run_ingest(spark, landing, ckpt, paths)
-    run_ingest(spark, landing, ckpt, paths)
-    land(feed, landing, F.col("batch_date") > "2024-01-03")
-    run_ingest(spark, landing, ckpt, paths, max_files_per_trigger=1)
+    paths = IngestPaths(table=table, quarantine=f"{scratch}/q", day_metrics=f"{scratch}/m",
+                        summary=f"{scratch}/s", valid=f"{scratch}/v")
+    land_days(feed.where("batch_date <= '2024-01-03'"), landing, done)
+    run_ingest(spark, landing, done, ckpt, paths)
+    run_ingest(spark, landing, done, ckpt, paths)
+    # Each later day comes in several files, and is announced on its own.
+    for d in (4, 5, 6):
+        land_days(feed.where(F.col("batch_date") == f"2024-01-0{d}").repartition(3), landing, done)
+    run_ingest(spark, landing, done, ckpt, paths, max_files_per_trigger=1)
     got = attempts_table(spark, table).collect()
     assert {(r.user_id, r.created_at, r.is_correct) for r in got} == want
     assert len({r.id for r in got}) == len(got)
@@ -58,3 +58,6 @@ def test_stream_equals_batch_with_restart(spark, scratch):
     metrics = {r.dt: r.attempt_cnt for r in spark.read.parquet(paths.day_metrics).collect()}
     per_day = {r.dt: r["count"] for r in attempts_table(spark, table).groupBy("dt").count().collect()}
     assert metrics == per_day
+    received = {r.batch_date: r.received for r in spark.read.parquet(paths.summary).collect()}
+    assert received == {r.batch_date: r["count"] for r in feed.groupBy("batch_date").count().collect()}
+    assert spark.read.parquet(paths.valid).count() == V.validate_attempts(feed).count()
