@@ -159,7 +159,9 @@ def write_partitions(
         filled = {r[0] for r in df.where(F.col(partition).isin(*days)).select(partition).distinct().collect()}
         none = df.sparkSession.createDataFrame([], df.drop(partition).schema)
         for day in days - filled:
-            save(none).save(f"{path}/{partition}={day}")
+            # Only a partition that an earlier run wrote has anything to replace.
+            if _path_exists(df.sparkSession, f"{path}/{partition}={day}"):
+                save(none).save(f"{path}/{partition}={day}")
 
 
 def write_quarantine(ann: DataFrame, path: str, days: Iterable[_dt.date] = ()) -> None:
