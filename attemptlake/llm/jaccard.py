@@ -11,7 +11,10 @@ needed:
 * The block's product accumulates overlap counts for pairs of sets. A pair goes
   when its sizes, or its count so far plus all that can still follow, stay
   below the required overlap.
-* The remaining pairs are multiplied over all columns, which gives exact counts.
+* The remaining pairs are multiplied over columns merged into a few bins. Sets
+  differ by at least the difference of their counts per bin, so most pairs that
+  merely share a passage go here, at the cost of one KB for each set.
+* What is left is multiplied over all columns, which gives exact counts.
 
 Links are only needed until every group hangs together. So each set is first
 compared with a single other set under its rarest shared n-grams; after that,
@@ -42,6 +45,8 @@ FREQUENT = 1 << 17
 COUNTED = 1 << 20
 #: Members of a large group that a set outside it is compared with at first.
 MEMBERS = 16
+#: Bins that all columns are merged into, a power of two.
+BINS = 1 << 10
 
 
 def _frequent(docs: DataFrame, width: int) -> np.ndarray:
@@ -77,16 +82,19 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _first_block(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, set digest, and its entries of the first block."""
+    """Each document's set size, digest, counts per bin and entries of the first block."""
     order = np.argsort(frequent)
     known = frequent[order]
     for batch in batches:
         for part in chunks(batch, "text"):
-            sizes, digests, columns = [], [], []
+            sizes, digests, bins, columns = [], [], [], []
             for grams in shingle_sets(part["text"], width):
                 n = len(grams)
                 sizes.append(n)
                 digests.append(blake2b(grams.tobytes(), digest_size=16).digest())
+                # Counts stop at 255, which can only make two sets look more alike.
+                counts = np.bincount((grams % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+                bins.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 take = n - -(-percent * n // 100) + 1 if n else 0
                 if len(known) and n:
                     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
@@ -97,8 +105,14 @@ def _first_block(batches: Iterator[pa.RecordBatch], width: int, percent: int, fr
             offsets = np.cumsum([0, *map(len, columns)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, np.int64), *columns])
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["doc_id", "n", "digest", "grams"],
+                [
+                    part["doc_id"],
+                    pa.array(sizes, pa.int64()),
+                    pa.array(digests, pa.binary()),
+                    pa.array(bins, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                ],
+                ["doc_id", "n", "digest", "bins", "grams"],
             )
 
 
@@ -116,10 +130,28 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(read(a), read(b), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
 
 
-def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _difference(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The least number of n-grams by which sets with these counts per bin differ."""
+
+    def read(bins: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(bins.to_pylist()), dtype=np.uint8).reshape(-1, BINS).astype(np.int16)
+
+    return pa.array(np.abs(read(left) - read(right)).sum(axis=1, dtype=np.int64))
+
+
+def _links(pairs: DataFrame, table: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough."""
-    overlap = F.arrow_udf(_overlap, "bigint")
     pairs = write_scratch(pairs, "pairs")
+    near = pairs
+    for k in "ab":
+        binned = rows_listed(table.select("doc_id", "n", "bins"), "doc_id", pairs.select(k))
+        near = near.join(binned.toDF(k, f"n_{k}", f"bins_{k}"), k)
+    difference = F.arrow_udf(_difference, "bigint")("bins_a", "bins_b")
+    near = near.select("a", "b", difference.alias("apart"), (F.col("n_a") + F.col("n_b")).alias("sizes"))
+    near = near.where(F.col("apart") * (100 + percent) <= F.col("sizes") * (100 - percent))
+    pairs = write_scratch(near.select("a", "b").distinct(), "near-pairs")
+
+    overlap = F.arrow_udf(_overlap, "bigint")
     wanted = rows_listed(docs, "doc_id", pairs.select("a").union(pairs.select("b")))
     sets = write_scratch(wanted.mapInArrow(partial(_whole_sets, width=width), "doc_id bigint, grams binary"), "sets")
     a, b = (sets.select(F.col("doc_id").alias(k), F.col("grams").alias(f"grams_{k}")) for k in "ab")
@@ -145,7 +177,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = text_batches(docs).select("doc_id", "text")
     block = partial(_first_block, width=width, percent=percent, frequent=_frequent(docs, width))
     table = write_scratch(
-        docs.mapInArrow(block, "doc_id bigint, n bigint, digest binary, grams array<bigint>"), "ngram-sets"
+        docs.mapInArrow(block, "doc_id bigint, n bigint, digest binary, bins binary, grams array<bigint>"), "ngram-sets"
     )
     # Equal sets are one row of the matrix, named by their smallest document.
     rows = table.where("n > 0 and doc_id is not null")
@@ -159,11 +191,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     # In large columns every set first meets one other, then those still apart from
     # a large group meet several of its members. Last, whatever is left meets.
-    links = _links(_first_pairs(entries), docs, width, percent)
+    links = _links(_first_pairs(entries), table, docs, width, percent)
     for further in (_sampled_pairs, partial(_crossing_pairs, percent=percent)):
         links = write_scratch(links, "links")
         mixed = _mixed_columns(entries, connected_components(links))
-        links = links.unionByName(_links(further(mixed), docs, width, percent))
+        links = links.unionByName(_links(further(mixed), table, docs, width, percent))
     groups = connected_components(links)
 
     named = rows.join(groups, F.col("id") == F.col("node"), "left").select(
