@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from attemptlake.config import write_scratch
 
 
+def _state(edges: DataFrame) -> Row:
+    """Number and hashed content of the edges, whatever their order."""
+    hashed = F.xxhash64("a", "b")
+    return edges.agg(F.count("*"), F.sum(hashed.cast("decimal(20,0)")), F.bit_xor(hashed)).first()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for columns ``a``, ``b``.
 
@@ -18,18 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round is written to the shared folder, so a lost executor costs one round."""
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = write_scratch(edges, "edges")
+    before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.where("a <> b").distinct()
+        larger = larger.where("a <> b")
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(
             F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")
         )
-        new = write_scratch(smaller.where("a <> b").distinct(), "edges")
-        if new.count() == edges.count() and not new.exceptAll(edges).take(1):
+        edges = write_scratch(smaller.where("a <> b").distinct(), "edges")
+        after = _state(edges)
+        if after == before:
             break
-        edges = new
+        before = after
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

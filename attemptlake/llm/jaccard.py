@@ -193,9 +193,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # a large group meet several of its members. Last, whatever is left meets.
     links = _links(_first_pairs(entries), table, docs, width, percent)
     for further in (_sampled_pairs, partial(_crossing_pairs, percent=percent)):
-        links = write_scratch(links, "links")
-        mixed = _mixed_columns(entries, connected_components(links))
-        links = links.unionByName(_links(further(mixed), table, docs, width, percent))
+        groups = connected_components(links)
+        mixed = _mixed_columns(entries, groups)
+        # A group's earlier links are as good as one from each member to its first.
+        links = groups.toDF("a", "b").unionByName(_links(further(mixed), table, docs, width, percent))
     groups = connected_components(links)
 
     named = rows.join(groups, F.col("id") == F.col("node"), "left").select(
