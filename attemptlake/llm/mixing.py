@@ -10,7 +10,9 @@ document keeps its fraction. So a source ends within one document of its target.
 Documents are settled in groups of bounded size. A group leaves at most one open
 document, and the open ones of many groups form the groups of the next level,
 down to one per source. A source that holds most of the corpus is thus spread
-over as many tasks as its documents fill.
+over as many tasks as its documents fill. The first group of each source waits for
+the last level: the last open document can be a very long one, and only among many
+others are there some to switch that make up for it.
 """
 
 from __future__ import annotations
@@ -125,13 +127,13 @@ def choose_copies(docs: DataFrame) -> DataFrame:
         F.when(F.col("size") > 0, F.col("each") - F.floor("each")).otherwise(F.lit(0.0)).alias("fraction"),
     ).withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(F.lit(1)))
     groups, settled = max([-(-r["rows"] // GROUP) for r in found], default=1), []
-    while True:
-        level = write_scratch(_level(rows, last=groups == 1), "mix")
+    while groups > 1:
+        level = write_scratch(_level(rows.where("group_no > 0"), last=False), "mix")
         settled.append(level.where("fraction = 0"))
-        if groups == 1:
-            break
-        rows = level.where("fraction > 0").withColumn("group_no", F.floor(F.col("group_no") / GROUP))
+        still_open = level.where("fraction > 0").withColumn("group_no", F.floor(F.col("group_no") / GROUP))
+        rows = rows.where("group_no = 0").unionByName(still_open)
         groups = -(-groups // GROUP)
+    settled.append(write_scratch(_level(rows, last=True), "mix"))
     whole = settled[0]
     for part in settled[1:]:
         whole = whole.unionByName(part)
@@ -140,7 +142,7 @@ def choose_copies(docs: DataFrame) -> DataFrame:
 
 def _level(rows: DataFrame, last: bool) -> DataFrame:
     def settle(table: pa.Table) -> pa.Table:
-        # Large documents first: the one left open at the end is then a small one.
+        # A fixed order, so that reruns draw alike.
         table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
         size, fraction = table["size"].to_numpy(), table["fraction"].to_numpy()
         name = f"{table['source'][0].as_py()}/{table['group_no'][0].as_py()}/{len(table)}/{last}"

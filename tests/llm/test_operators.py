@@ -129,6 +129,19 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows):
     assert ids_of(mixed) == Counter({r.doc_id: 1 if r.doc_id is None else r.copies for r in found if r.copies or r.doc_id is None})
 
 
+def test_mix_makes_up_for_very_long_documents(spark):
+    # Sources of about equal size; one of short documents fills several groups, the others less than one each.
+    usual = {"a": 100, "b": 10, "c": 100, "d": 100, "e": 100, "f": 100}
+    table = [(s, "w " * words) for s, each in usual.items() for words in [20_000] + [each] * (90_000 // each)]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(table)], "doc_id bigint, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.choose_copies(docs).collect():
+        taken[r.source] += r.copies * r["size"]
+        target[r.source] = r.target
+    missed = {s: round(abs(taken[s] - target[s])) for s in usual}
+    assert all(missed[s] <= usual[s] for s in usual), missed
+
+
 def test_shards_only_grow(docs, rows):
     found = sharding.shard_documents(docs).collect()
     assert len(found) == len(rows)
