@@ -44,15 +44,20 @@ class WordTokenizer:
     For tokenizers that drop white space, the ids of a text are those of its
     words. Words of plain letters and signs go to the tokenizer's model directly,
     which is several times faster than its full pipeline; a few probe words tell
-    whether both ways agree for the tokenizer at hand."""
+    whether both ways agree for the tokenizer at hand. Words that hold one of the
+    definition's added tokens, such as an end-of-text mark, take the full pipeline:
+    the model alone does not know these tokens."""
 
     PLAIN = regex.compile(r"[!-~À-ÖØ-öø-į]+")
-    PROBES = ("don't", "l'été,", "x1_y22!!", "größe", "señor.", "a-b/c", "[ok]", "we'll", "--", "abc", "<a>")
+    PROBES = ("don't", "l'été,", "x1_y22!!", "größe", "señor.", "a-b/c", "[ok]", "we'll", "--", "abc", "<a>", "It")
 
     def __init__(self, definition: str):
         self.whole = Tokenizer.from_str(definition)
         self.model = self.whole.model
-        self.parts = regex.compile(_split_pattern(json.loads(definition)) or r"\S+")
+        steps = json.loads(definition)
+        self.parts = regex.compile(_split_pattern(steps) or r"\S+")
+        added = [regex.escape(t["content"].lower()) for t in steps.get("added_tokens") or []]
+        self.added = regex.compile("|".join(added) or r"(?!)")
         # Byte-level models write every byte as one printable character.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in printable]
@@ -73,10 +78,10 @@ class WordTokenizer:
 
     def ids(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many each word has."""
-        known, plain = self.known, self.PLAIN.fullmatch
+        known, plain, added = self.known, self.PLAIN.fullmatch, self.added.search
         found = [known.get(w) for w in words]
         missing = [i for i, f in enumerate(found) if f is None]
-        odd = [i for i in missing if not (self.direct and plain(words[i]))]
+        odd = [i for i in missing if not (self.direct and plain(words[i]) and not added(words[i].lower()))]
         for i, ids in zip(odd, self._full([words[i] for i in odd])):
             found[i] = ids
         for i in missing:
@@ -98,7 +103,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.R
     tokenizer = WordTokenizer(definition)
     for batch in batches:
         for part in chunks(batch, "text"):
-            words, start = split_words(part["text"])
+            # Added tokens may count only as they are written, so words keep their case.
+            words, start = split_words(part["text"], lower=False)
             ids, count = tokenizer.ids(words.dictionary.to_numpy(zero_copy_only=False))
             first, codes = np.cumsum(count) - count, words.indices.to_numpy()
             flat = ids[spans(first[codes], count[codes])]

@@ -37,12 +37,14 @@ def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts, and the offset at which each text's words start.
 
     Words are runs of characters other than space, tab, newline, vertical tab,
-    form feed and carriage return, with A-Z in lower case. Null is no text."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    form feed and carriage return, with A-Z in lower case if ``lower``. Null is no
+    text."""
+    texts = pc.fill_null(texts, "")
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     flat, offsets = words.flatten(), words.offsets.to_numpy() - words.offsets[0].as_py()
     real = pc.greater(pc.binary_length(flat), 0)
     kept = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int64)])

@@ -95,6 +95,17 @@ def test_packing_is_an_exact_round_trip(docs, rows):
         assert at <= packing.CAPACITY
 
 
+def test_packing_keeps_added_tokens(spark):
+    # Made-up texts that hold the tokenizer's own marks, alone, within words and in capitals.
+    texts = ["one <|endoftext|> two", "end.<|endoftext|>The next<|startoftext|>", "<|ENDOFTEXT|> <|endoftext|><|endoftext|>"]
+    whole = Tokenizer.from_file(packing.default_tokenizer())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.ids_crc32, r.doc_tokens) for r in packing.pack_documents(docs, packing.default_tokenizer()).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array(whole.encode(text, add_special_tokens=False).ids + [packing.END_ID], "<u4")
+        assert found[i] == (packing.zlib.crc32(ids.tobytes()), len(ids))
+
+
 def test_fill_comes_closest_to_the_room():
     draw = random.Random(3)
     for _ in range(200):
