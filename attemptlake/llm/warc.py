@@ -29,9 +29,13 @@ CRLF = "\r\n"
 RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, digest string, head string, payload binary"
 
 
-def record_id(kind: str, page_id: Column) -> Column:
-    """A record's identifier, always the same for the same page."""
-    h = F.md5(F.concat(F.lit(f"{kind}:"), page_id.cast("string")).cast("binary"))
+def record_id(kind: str, page: Column) -> Column:
+    """A record's identifier, always the same for the same page.
+
+    ``page`` has ``page_id``, ``digest`` and ``url_hash``, so versions of a page
+    that share its id have records of their own."""
+    parts = (F.coalesce(page[c].cast("string"), F.lit("")) for c in ("page_id", "digest", "url_hash"))
+    h = F.md5(F.concat_ws(":", F.lit(kind), *parts).cast("binary"))
     cut = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *cut), F.lit(">"))
 
@@ -52,22 +56,27 @@ def write_archives(pages: DataFrame, path: str) -> None:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. A
     null html is an empty payload, a null url an empty address; line breaks in an
     address become spaces. Of equal payloads of at least ``SHARED_FROM`` bytes the
-    smallest ``page_id`` is the response and the others revisit it."""
-    pages = pages.where("page_id is not null").select(
+    smallest ``page_id`` is the response and the others revisit it. Rows that repeat
+    a ``page_id`` are archived as captures of their own, and so are rows without
+    one; the metadata of those name no page."""
+    pages = pages.select(
         "page_id",
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ").alias("url"),
         F.coalesce("html", F.lit("")).alias("html"),
     )
     pages = pages.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("bytes", F.octet_length("html"))
-    slim = pages.where(F.col("bytes") >= SHARED_FROM).select("page_id", "digest")
-    first = slim.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    again = slim.join(first, "digest").where("page_id > first_id").select("page_id", "first_id").distinct()
-    pages = pages.join(again, "page_id", "left")
-
-    own, repeated = record_id("response", F.col("page_id")), F.col("first_id").isNotNull()
+    # Pages without an id come last in this order.
+    pages = pages.withColumn("page", F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "digest", F.xxhash64("url").alias("url_hash")))
+    slim = pages.where(F.col("bytes") >= SHARED_FROM).select("page", "digest")
+    first = slim.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = slim.join(first, "digest").where("page > first").select(F.col("page").alias("again"), "first").distinct()
+    pages = pages.join(again, F.col("page").eqNullSafe(F.col("again")), "left")
+
+    page, first_id = F.col("page"), F.col("first.page_id")
+    own, repeated = record_id("response", page), F.col("first").isNotNull()
     common = {"WARC-Date": DATE, "WARC-Target-URI": F.col("url")}
     request = _record(
-        {"WARC-Type": "request", "WARC-Record-ID": record_id("request", F.col("page_id")), "WARC-Concurrent-To": own, **common,
+        {"WARC-Type": "request", "WARC-Record-ID": record_id("request", page), "WARC-Concurrent-To": own, **common,
          "Content-Type": "application/http; msgtype=request"},
         F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{CRLF * 2}")),
     )
@@ -77,16 +86,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     digest = {"WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("digest")), "Content-Type": "application/http; msgtype=response"}
     response = _record({"WARC-Type": "response", "WARC-Record-ID": own, **common, **digest}, F.concat(head, F.col("html")))
     revisit = _record(
-        {"WARC-Type": "revisit", "WARC-Record-ID": own, **common, **digest, "WARC-Refers-To": record_id("response", F.col("first_id")),
+        {"WARC-Type": "revisit", "WARC-Record-ID": own, **common, **digest, "WARC-Refers-To": record_id("response", F.col("first")),
          "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"},
         head,
     )
-    about = F.concat(
-        F.lit("page-id: "), F.col("page_id").cast("string"),
-        F.when(repeated, F.concat(F.lit(f"{CRLF}first-page-id: "), F.col("first_id").cast("string"))).otherwise(F.lit("")),
+    # A null id leaves out its line.
+    about = F.concat_ws(
+        CRLF, F.concat(F.lit("page-id: "), F.col("page_id").cast("string")), F.concat(F.lit("first-page-id: "), first_id.cast("string"))
     )
     metadata = _record(
-        {"WARC-Type": "metadata", "WARC-Record-ID": record_id("metadata", F.col("page_id")), "WARC-Concurrent-To": own, **common,
+        {"WARC-Type": "metadata", "WARC-Record-ID": record_id("metadata", page), "WARC-Concurrent-To": own, **common,
          "Content-Type": "application/warc-fields"},
         about,
     )
@@ -145,9 +154,9 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     kind, payload = F.col("response.type"), F.col("response.payload")
     stored = kind == "response"
     return captures.select(
-        F.regexp_extract("metadata.head", r"(?m)^page-id: (-?\d+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract("metadata.head", r"(?m)^page-id: (-?\d+)", 1).try_cast("long").alias("page_id"),
         F.when(stored, F.octet_length(payload)).otherwise(F.regexp_extract("response.head", r"Content-Length: (\d+)", 1).cast("int")).cast("long").alias("payload_bytes"),
         F.when(stored, F.sha2(payload, 256)).otherwise(F.substring_index("response.digest", ":", -1)).alias("payload_digest"),
         kind.alias("record_type"),
-        F.when(~stored, F.regexp_extract("metadata.head", r"(?m)^first-page-id: (-?\d+)", 1).cast("long")).alias("refers_to"),
+        F.when(~stored, F.regexp_extract("metadata.head", r"(?m)^first-page-id: (-?\d+)", 1).try_cast("long")).alias("refers_to"),
     )

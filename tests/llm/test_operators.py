@@ -231,6 +231,23 @@ def test_archives_are_a_round_trip(spark):
         assert (c.response.type, bytes(c.response.payload)) == (("revisit", b"") if page in (2, 3) else ("response", html[page]))
 
 
+def test_archives_keep_pages_with_repeated_or_missing_ids(spark):
+    shared, other = "<p>shared</p>" * 20, "<p>other</p>" * 20
+    pages = [(1, "u1", shared), (5, "u5", shared), (5, "u5", other), (5, "u6", other), (None, "u7", shared), (None, "u8", "short")]
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), path)
+    captures = warc.assemble_captures(warc.read_records(spark, path)).collect()
+    payload = {c.response.record_id: bytes(c.response.payload).decode() for c in captures}
+    assert len(payload) == len(pages)
+    found = Counter()
+    for c in captures:
+        page = re.match(r"page-id: (\d+)", c.metadata.head)
+        assert c.request.uri == c.response.uri == c.metadata.uri
+        found[page and int(page[1]), c.response.uri, payload[c.response.refers_to or c.response.record_id]] += 1
+    assert found == Counter(pages)
+    assert sum(p == shared for p in payload.values()) == 1
+
+
 def test_only_the_longest_conversations_are_rendered(spark):
     said = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), (None, None)]
     log = [(1, t, *said[t]) for t in range(2)] + [(2, t, *said[t]) for t in range(4)] + [(3, t, *said[t]) for t in range(4)]
