@@ -40,9 +40,26 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_named: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder (not created yet)."""
-    return f"{shared_dir(spark)}/attemptlake/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/attemptlake/{name}-{uuid.uuid4().hex[:12]}"
+    _named.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` named in this process.
+
+    Long jobs drop the tables of finished steps this way. Any other path is
+    refused, so data that was there before is never touched."""
+    if path not in _named:
+        raise ValueError(f"{path} is not a work folder of this process")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _named.discard(path)
 
 
 def write_scratch(df: DataFrame, name: str) -> DataFrame:
