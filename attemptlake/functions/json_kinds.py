@@ -35,6 +35,23 @@ def with_parsed_json(df: DataFrame, text: str, out: str) -> DataFrame:
     return df.withColumn(out, F.when(whole, F.try_variant_get(F.col(out), "$[0]", "variant")))
 
 
+def with_json_array(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out``: the elements of JSON array text column ``text`` as an
+    array of VARIANTs, null when the text as a whole is not one JSON array.
+
+    A VARIANT holds at most 128 MiB. Here each element is one of its own, so the
+    text may be as long as a column value can be. The text is followed by a closing
+    mark, as in ``with_parsed_json``. An element above 128 MiB makes the text
+    undecodable, so it counts as not an array."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = uuid.uuid4().hex
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(f',["{mark}"]]')), "array<array<variant>>", strict)
+    df = fence(df.withColumn(out, wrapped))
+    end = F.try_variant_get(F.get(F.get(F.col(out), F.lit(1)), F.lit(0)), "$", "string")
+    return df.withColumn(out, F.when(end == mark, F.get(F.col(out), F.lit(0))))
+
+
 def is_json_object_text(text: Column) -> Column:
     """True when a text that parsed as JSON is an object (starts with '{')."""
     return text.rlike(r"^[ \t\n\r]*\{")

@@ -46,7 +46,15 @@ def _passback(text):
     fields = [value.get(k) for k in _PASSBACK_KEYS]
     if any(v is not None and not isinstance(v, str) for v in fields):
         return ("passback_field_type", None, None, None)
-    return (None, *fields)
+    return (None, *[v if v is None else _storable(v) for v in fields])
+
+
+def _storable(text):
+    """``text`` with a question mark for each half of a surrogate pair.
+
+    Escapes such as ``\\ud800`` give characters that exist in Python only: UTF-8, and
+    so a column, cannot hold them. The JSON parser writes the same mark for them."""
+    return text.encode("utf-8", "replace").decode("utf-8")
 
 
 @F.pandas_udf(PASSBACK_RESULT)

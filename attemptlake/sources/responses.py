@@ -1,8 +1,9 @@
 """Whole API responses: decoding bodies into records, and failed fetches.
 
-A response body is normally a JSON array of records. It is parsed once into a
-VARIANT and exploded with positions, so each element keeps its 1-based place
-in the array (its ``seq``) and its JSON kind.
+A response body is normally a JSON array of records. It is split into VARIANTs,
+one for each element, and exploded with positions, so each element keeps its
+1-based place in the array (its ``seq``) and its JSON kind. A body may be as long
+as a column value can be; only a single record is limited, to 128 MiB.
 """
 
 from __future__ import annotations
@@ -10,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attemptlake.functions.json_kinds import with_parsed_json
+from attemptlake.functions.json_kinds import with_json_array
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
     ok = F.col("http_status").between(200, 299)
     df = responses.withColumn("_body_text", F.when(ok, F.col("body")))
-    df = with_parsed_json(df, "_body_text", "_body").drop("_body_text")
-    is_array = F.coalesce(F.schema_of_variant(F.col("_body")).startswith("ARRAY"), F.lit(False))
-    failure = F.when(~ok, "http_error").when(~is_array, "not_json_array")
+    df = with_json_array(df, "_body_text", "_elements").drop("_body_text")
+    failure = F.when(~ok, "http_error").when(F.col("_elements").isNull(), "not_json_array")
     return df.withColumn("failure", failure)
 
 
@@ -35,12 +35,11 @@ def decode_elements(responses: DataFrame) -> DataFrame:
     client, batch_date (the date in window_start), seq (1-based position) and
     ``record``, the element as a VARIANT. Retries are kept apart."""
     ok = _parsed(responses).where(F.col("failure").isNull())
-    elements = F.try_variant_get(F.col("_body"), "$", "array<variant>")
     return ok.select(
         "request_id",
         "client",
         F.to_date(F.substring("window_start", 1, 10)).alias("batch_date"),
-        F.posexplode(elements).alias("_pos", "record"),
+        F.posexplode("_elements").alias("_pos", "record"),
     ).select("request_id", "client", "batch_date", (F.col("_pos") + 1).cast("bigint").alias("seq"), "record")
 
 

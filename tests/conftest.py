@@ -11,6 +11,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("attemptlake-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from attemptlake.operators import validate as V
 from attemptlake.schema import ATTEMPTS
 from attemptlake.sources import api as A
@@ -39,6 +41,16 @@ def test_decode_and_failures(spark):
     assert reasons == [None, "record_not_object", "record_not_object", None]
 
 
+def test_bodies_beyond_one_variant_give_all_records(spark):
+    # Made-up records that add up to more than the 128 MiB one VARIANT can hold.
+    record = json.dumps({"a": "x" * 1_000_000})
+    df = responses_df(spark, [(1, 200, None), (2, 200, None)]).withColumn(
+        "body", F.concat(F.lit("["), F.repeat(F.lit(record + ","), 136), F.lit("5]"), F.when(F.col("request_id") == 2, "]").otherwise("")))
+    assert [(r.request_id, r.failure) for r in RS.fetch_failures(df).collect()] == [(2, "not_json_array")]
+    found = RS.decode_payload(df).agg(F.count("*"), F.max("seq"), F.max(F.length("payload"))).first()
+    assert tuple(found) == (137, 137, len(record) - 1)
+
+
 def fake_transport(url, params, timeout):
     # Made-up server: one record per day, 503 for client "down".
     if params["client"] == "down":

@@ -124,6 +124,15 @@ def annotated_cases(spark):
     return {r.seq: r for r in V.annotated(feed).collect()}
 
 
+def test_half_surrogate_pairs_become_question_marks(spark):
+    # Made-up records: Python literals may hold characters that no column can store.
+    texts = [r"{'oauth_consumer_key': 'a\ud800b', 'x': '\udfff'}", r"{'\ud800': 1, 'lis_result_sourcedid': 'é'}"]
+    feed = spark.createDataFrame([(dt.date(2024, 1, 2), i, rec(passback_params=t)) for i, t in enumerate(texts)],
+                                 "batch_date date, seq bigint, payload string")
+    got = V.validate_attempts(feed).orderBy("seq").collect()
+    assert [(r.oauth_consumer_key, r.lis_result_sourcedid) for r in got] == [("a?b", None), (None, "é")]
+
+
 @pytest.mark.parametrize("i", range(len(CASES)))
 def test_case_reason(annotated_cases, i):
     payload, expected = CASES[i]
