@@ -14,10 +14,12 @@ from attemptlake.operators.dedup import normalize_user_id
 from attemptlake.schema import ATTEMPT_TYPES, USER_ID_MAX_LEN
 
 
-def check_constraints(valid: DataFrame) -> DataFrame:
-    """Per batch with valid rows: violation counts per rule and ``passes``."""
+def check_constraints(valid: DataFrame, batch: str = "batch_date") -> DataFrame:
+    """Per batch with valid rows: violation counts per rule and ``passes``.
+
+    ``batch`` names the column that tells batches apart."""
     norm = normalize_user_id(F.col("user_id"))
-    out = valid.groupBy("batch_date").agg(
+    out = valid.groupBy(batch).agg(
         F.count_if(F.length(norm) > USER_ID_MAX_LEN).alias("too_long_user_id"),
         F.count_if(F.col("user_id").isNull()).alias("null_user_id"),
         F.count_if(F.col("attempt_type").isNull()).alias("null_attempt_type"),

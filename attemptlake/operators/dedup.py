@@ -49,10 +49,12 @@ def keyed(valid: DataFrame) -> DataFrame:
     return fence(v.repartition(*NATURAL_KEY))
 
 
-def first_per_key(valid: DataFrame, normalized: bool = False) -> DataFrame:
-    """Per natural key over several batches, the row with the lowest (batch_date, seq)."""
+def first_per_key(
+    valid: DataFrame, normalized: bool = False, order: tuple[str, ...] = ("batch_date", "seq")
+) -> DataFrame:
+    """Per natural key over several batches, the row that comes first in ``order``."""
     v = valid if normalized else valid.withColumn("user_id", normalize_user_id(F.col("user_id")))
-    return _first(v, NATURAL_KEY, ["batch_date", "seq"])
+    return _first(v, NATURAL_KEY, list(order))
 
 
 def stored_keys(table: DataFrame) -> DataFrame:
@@ -95,3 +97,23 @@ def assign_ids(rows: DataFrame, base: Column) -> DataFrame:
     out = rows.join(F.broadcast(spans), "batch_date")
     ident = base + F.col("_off") + F.col("seq") - F.col("_lo") + 1
     return out.withColumn("id", ident.cast("bigint")).drop("_lo", "_hi", "_off")
+
+
+def assign_run_ids(rows: DataFrame, base: Column) -> DataFrame:
+    """Give rows ids above ``base`` that increase by run, then ``seq``.
+
+    Runs are ordered by ``requested_at``, then ``request_id``. There may be very many
+    of them, so their offsets are summed within each day of requests, and only the
+    days' totals in one task: one row per calendar day."""
+    day = F.coalesce(F.to_date("requested_at"), F.lit("0001-01-01").cast("date")).alias("_day")
+    spans = rows.groupBy("requested_at", "request_id", day).agg(
+        F.min("seq").alias("_lo"), (F.max("seq") - F.min("seq") + 1).alias("_width")
+    )
+    before = (Window.unboundedPreceding, -1)
+    in_day = Window.partitionBy("_day").orderBy("requested_at", "request_id").rowsBetween(*before)
+    days = spans.groupBy("_day").agg(F.sum("_width").alias("_total"))
+    days = days.select("_day", F.coalesce(F.sum("_total").over(Window.orderBy("_day").rowsBetween(*before)), F.lit(0)).alias("_days"))
+    spans = spans.withColumn("_runs", F.coalesce(F.sum("_width").over(in_day), F.lit(0))).join(F.broadcast(days), "_day")
+    out = rows.join(spans.select("request_id", "_lo", "_runs", "_days"), "request_id")
+    ident = base + F.col("_days") + F.col("_runs") + F.col("seq") - F.col("_lo") + 1
+    return out.withColumn("id", ident.cast("bigint")).drop("_lo", "_runs", "_days")

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from attemptlake.functions.rates import success_rate
 
+#: Columns that tell batches apart. Other loads, such as one run per API request, name their own.
+BATCH = ("batch_date",)
+
 _COUNTS = ["total_attempts", "unique_users", "successful_attempts", "run_cnt", "submit_cnt"]
 
 
-def daily_counts(valid: DataFrame) -> DataFrame:
-    """Per (batch_date, day) with rows: attempts, distinct users, correct
+def daily_counts(valid: DataFrame, batch: tuple[str, ...] = BATCH) -> DataFrame:
+    """Per batch and day with rows: attempts, distinct users, correct
     attempts (runs included), runs and submits."""
-    return valid.groupBy("batch_date", F.to_date("created_at").alias("day")).agg(
+    return valid.groupBy(*batch, F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("total_attempts"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_if(F.col("is_correct")).alias("successful_attempts"),
@@ -39,19 +42,19 @@ def daily_type_counts(valid: DataFrame) -> DataFrame:
     return daily_counts(valid).select("batch_date", "day", "run_cnt", "submit_cnt")
 
 
-def gap_fill(counts: DataFrame) -> DataFrame:
+def gap_fill(counts: DataFrame, batch: tuple[str, ...] = BATCH) -> DataFrame:
     """Every day from each batch's first to last day, empty days as zeros.
 
     Each row also stands for the empty days up to the batch's next one, so the
     counts are computed once and never joined with themselves. The window sees
     one row per batch and day."""
-    following = F.lead("day").over(Window.partitionBy("batch_date").orderBy("day"))
+    following = F.lead("day").over(Window.partitionBy(*batch).orderBy("day"))
     until = F.coalesce(F.date_sub(following, 1), F.col("day"))
     days = counts.withColumn("_until", until)
     days = days.select("*", F.posexplode(F.sequence("day", "_until")).alias("_after", "_day"))
     own = F.col("_after") == 0
     return days.select(
-        "batch_date", F.col("_day").alias("day"),
+        *batch, F.col("_day").alias("day"),
         *[F.when(own, F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in _COUNTS],
     )
 
@@ -65,10 +68,10 @@ def daily_success_rate(valid: DataFrame) -> DataFrame:
     return g.select("batch_date", "day", success_rate(F.col("successful_attempts"), F.col("submit_cnt")).alias("success_rate"))
 
 
-def report_rows(filled: DataFrame) -> DataFrame:
+def report_rows(filled: DataFrame, batch: tuple[str, ...] = BATCH) -> DataFrame:
     """Report columns in header order, the day as 'YYYY-MM-DD' text."""
     return filled.select(
-        "batch_date",
+        *batch,
         F.col("day").cast("string").alias("created_at"),
         "total_attempts",
         "unique_users",

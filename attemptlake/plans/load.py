@@ -11,7 +11,7 @@ the same batches again appends nothing.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -160,7 +160,7 @@ def write_partitions(
         none = df.sparkSession.createDataFrame([], df.drop(partition).schema)
         for day in days - filled:
             # Only a partition that an earlier run wrote has anything to replace.
-            if _path_exists(df.sparkSession, f"{path}/{partition}={day}"):
+            if path_exists(df.sparkSession, f"{path}/{partition}={day}"):
                 save(none).save(f"{path}/{partition}={day}")
 
 
@@ -189,7 +189,7 @@ def _id_log(table_path: str) -> str:
     return f"{table_path}/_id_log"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
@@ -201,7 +201,7 @@ def id_floor(spark: SparkSession, table_path: str) -> int:
     one-row-per-load log instead of the table's id column; a table without
     a log (written by other means) is scanned once."""
     log = _id_log(table_path)
-    if _path_exists(spark, log):
+    if path_exists(spark, log):
         got = spark.read.parquet(log).agg(F.max("max_id")).first()[0]
         if got is not None:
             return int(got)
@@ -212,29 +212,28 @@ def _log_ids(spark: SparkSession, table_path: str, max_assigned: int) -> None:
     spark.createDataFrame([(int(max_assigned),)], "max_id bigint").write.mode("append").parquet(_id_log(table_path))
 
 
-def append_new(spark: SparkSession, valid: DataFrame, table_path: str) -> LoadResult:
-    """Append the new attempts of the batches in ``valid`` to the table.
-
-    Steps: the constraint counts are taken first (one row per batch); failing
-    batches are left out. The table is read only for the days the candidate
-    rows fall on, so partition pruning bounds the duplicate lookup by the
-    batch's own span. The id floor is read once, before the append, so the
-    appended rows can be found again as ``id > base_id``.
-    """
-    k = keyed(valid).persist(StorageLevel.MEMORY_AND_DISK)
-    checks = check_constraints(k).collect()
-    failed = sorted(r.batch_date for r in checks if not r.passes)
-    candidates = k.where(~F.col("batch_date").isin(failed)) if failed else k
+def append_first(
+    spark: SparkSession,
+    candidates: DataFrame,
+    table_path: str,
+    order: tuple[str, ...] = ("batch_date", "seq"),
+    number: Callable[[DataFrame, Column], DataFrame] = assign_ids,
+) -> tuple[int, list]:
+    """Append the first row, in ``order``, of every key that the table does not hold.
+
+    ``candidates`` are keyed rows of passing batches; ``number`` gives the new rows
+    their ids. The table is read only for the days the candidates fall on, so
+    partition pruning bounds the duplicate lookup by the batches' own span. The id
+    floor is read once, before the append, so the appended rows can be found again as
+    ``id > floor``. Returns that floor and the days."""
     # One value per calendar day the batches touch: bounded by the calendar.
     days = [r.dt for r in candidates.select(F.to_date("created_at").alias("dt")).distinct().collect()]
-    table = attempts_table(spark, table_path)
     base = id_floor(spark, table_path)
     if not days:
-        k.unpersist()
-        return LoadResult(base, [], failed)
-    existing = table.where(F.col("dt").isin(days))
-    fresh = drop_stored(first_per_key(candidates, normalized=True), existing)
-    rows = assign_ids(fresh, F.lit(base).cast("bigint")).select(*TABLE_COLUMNS)
+        return base, []
+    existing = attempts_table(spark, table_path).where(F.col("dt").isin(days))
+    fresh = drop_stored(first_per_key(candidates, normalized=True, order=order), existing)
+    rows = number(fresh, F.lit(base).cast("bigint")).select(*TABLE_COLUMNS)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     top = rows.agg(F.max("id")).first()[0]
     if top is not None:
@@ -242,8 +241,21 @@ def append_new(spark: SparkSession, valid: DataFrame, table_path: str) -> LoadRe
         _log_ids(spark, table_path, top)
         clustered(rows, "dt").write.mode("append").partitionBy("dt").parquet(table_path)
     rows.unpersist()
+    return base, sorted(days)
+
+
+def append_new(spark: SparkSession, valid: DataFrame, table_path: str) -> LoadResult:
+    """Append the new attempts of the batches in ``valid`` to the table.
+
+    The constraint counts are taken first (one row per batch); failing batches are
+    left out."""
+    k = keyed(valid).persist(StorageLevel.MEMORY_AND_DISK)
+    checks = check_constraints(k).collect()
+    failed = sorted(r.batch_date for r in checks if not r.passes)
+    candidates = k.where(~F.col("batch_date").isin(failed)) if failed else k
+    base, days = append_first(spark, candidates, table_path)
     k.unpersist()
-    return LoadResult(base, sorted(days), failed)
+    return LoadResult(base, days, failed)
 
 
 def appended_rows(spark: SparkSession, table_path: str, result: LoadResult) -> DataFrame:

@@ -26,6 +26,7 @@ Usage::
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import sys
 import urllib.error
 import urllib.parse
@@ -58,6 +59,12 @@ def day_window(day: _dt.date) -> tuple[str, str]:
     return f"{day:%Y-%m-%d} 00:00:00.000000", f"{day:%Y-%m-%d} 23:59:59.999999"
 
 
+def request_number(client: str, day: _dt.date) -> int:
+    """The ``request_id`` of a window: the same whenever it is requested, so that a
+    repeated run replaces what it wrote before."""
+    return int.from_bytes(hashlib.sha256(f"{day}|{client}".encode()).digest()[:8], "big") >> 1
+
+
 class WindowPartition(InputPartition):
     def __init__(self, request_id: int, client: str, day: _dt.date):
         super().__init__(request_id)
@@ -79,13 +86,8 @@ class AttemptApiReader(DataSourceReader):
             raise ValueError("options url, clients and client_key must all be set")
 
     def partitions(self):
-        days = (self.end - self.start).days + 1
-        out, rid = [], 0
-        for client in self.clients:
-            for i in range(days):
-                rid += 1
-                out.append(WindowPartition(rid, client, self.start + _dt.timedelta(days=i)))
-        return out
+        days = [self.start + _dt.timedelta(days=i) for i in range((self.end - self.start).days + 1)]
+        return [WindowPartition(request_number(client, day), client, day) for client in self.clients for day in days]
 
     def read(self, partition: WindowPartition):
         start, end = day_window(partition.day)
@@ -94,7 +96,9 @@ class AttemptApiReader(DataSourceReader):
         try:
             status, body = self.transport(self.url, params, self.timeout)
         except Exception as err:
-            message = str(err).replace(self.client_key, "***")
+            message = str(err)
+            for form in (self.client_key, urllib.parse.quote_plus(self.client_key), urllib.parse.quote(self.client_key)):
+                message = message.replace(form, "***")
             raise RuntimeError(f"request for {partition.client} {start} failed: {message}") from None
         yield (partition.request_id, partition.client, start, end, requested_at, status, body)
 

@@ -43,6 +43,22 @@ def decode_elements(responses: DataFrame) -> DataFrame:
     ).select("request_id", "client", "batch_date", (F.col("_pos") + 1).cast("bigint").alias("seq"), "record")
 
 
+def decode_runs(responses: DataFrame) -> DataFrame:
+    """The elements of every response, and one row for each response without any.
+
+    Beside the columns of ``decode_elements`` there are ``requested_at`` and
+    ``failure``. A failed response and an empty array have a null ``seq`` and
+    ``record``, so each body is parsed once for both its outcome and its records."""
+    return _parsed(responses).select(
+        "request_id",
+        "client",
+        F.to_date(F.substring("window_start", 1, 10)).alias("batch_date"),
+        "requested_at",
+        "failure",
+        F.posexplode_outer("_elements").alias("_pos", "record"),
+    ).select("*", (F.col("_pos") + 1).cast("bigint").alias("seq")).drop("_pos")
+
+
 def decode_payload(responses: DataFrame) -> DataFrame:
     """Decoded elements with each element's JSON text as ``payload``."""
     return decode_elements(responses).select(
