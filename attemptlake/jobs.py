@@ -6,9 +6,9 @@ Each function takes ``(spark, source_dir)`` where ``source_dir`` holds
 report table, the dashboard charts) place their output in a fresh folder
 under the cluster's shared folder (``spark.checkpoint.dir``).
 
-The dashboard jobs read "the attempts table": the stored attempts with every
-feed batch loaded onto them in date order. It is computed here as one lazy
-plan, without writing, so a dashboard job is a single Spark query.
+The dashboard and learning jobs read "the attempts table": the stored attempts
+with every feed batch loaded onto them in date order. The first such job of a
+session loads it (``plans.loaded``); none of them reads the feed itself.
 """
 
 from __future__ import annotations
@@ -22,9 +22,13 @@ from attemptlake import config
 from attemptlake.operators import constraints as C
 from attemptlake.operators import dashboard as D
 from attemptlake.operators import dedup as DD
+from attemptlake.operators import learning as LN
+from attemptlake.operators import reconcile as RC
 from attemptlake.operators import report as R
 from attemptlake.operators import validate as V
+from attemptlake.plans import activity as A
 from attemptlake.plans import load as L
+from attemptlake.plans.loaded import loaded_attempts
 from attemptlake.plans.refresh import refresh_dashboard
 from attemptlake.schema import ATTEMPT_COLUMNS, QUARANTINE, REPORT_HEADER, RUN_SUMMARY
 from attemptlake.sources import feed as S
@@ -55,11 +59,14 @@ def validated_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return config.write_scratch(valid(spark, source_dir), "valid")
 
 
-def attempts(spark: SparkSession, source_dir: str, with_ids: bool = False) -> DataFrame:
-    """The attempts table after loading every feed batch onto the stored attempts.
+def attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The attempts table after loading every feed batch onto the stored attempts."""
+    return loaded_attempts(spark, f"{source_dir}/attempt_feed.parquet", f"{source_dir}/stored_attempts.parquet")
 
-    The dashboard metrics read no ids, so by default new rows carry none."""
-    return L.table_after_load(validated_table(spark, source_dir), stored(spark, source_dir), with_ids)
+
+def summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily user summaries of the attempts table, stored in the shared folder."""
+    return config.write_scratch(A.daily_summaries(attempts(spark, source_dir)), "summaries")
 
 
 def latest_run_date(spark: SparkSession, source_dir: str) -> _dt.date:
@@ -245,7 +252,7 @@ def report_append(spark: SparkSession, source_dir: str, report_path: str | None
 
 
 def date_filter(spark, source_dir, start: _dt.date | None = None, end: _dt.date | None = None):
-    return D.date_filter(attempts(spark, source_dir, with_ids=True), start, end)
+    return D.date_filter(attempts(spark, source_dir), start, end)
 
 
 def dau(spark, source_dir):
@@ -293,17 +300,52 @@ def hot_students(spark, source_dir):
 
 
 def approx_dau(spark, source_dir):
-    return D.approx_dau(attempts(spark, source_dir))
+    return A.approx_dau(summaries(spark, source_dir))
 
 
 def approx_total_users(spark, source_dir):
-    return D.approx_total_users(attempts(spark, source_dir))
+    return A.approx_total_users(summaries(spark, source_dir))
 
 
 def approx_dau_vs_attempts(spark, source_dir):
-    return D.approx_dau_vs_attempts(attempts(spark, source_dir))
+    return A.approx_dau_vs_attempts(summaries(spark, source_dir))
+
+
+def rolling_active_users(spark, source_dir):
+    return A.rolling_active_users(summaries(spark, source_dir))
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or config.new_work_dir(spark, "dashboard")
     return refresh_dashboard(spark, attempts(spark, source_dir), out)
+
+
+# --- Learning ----------------------------------------------------------------------
+
+
+def block_difficulty(spark, source_dir):
+    return LN.block_difficulty(attempts(spark, source_dir))
+
+
+def trial_run_effect(spark, source_dir):
+    return LN.trial_run_effect(attempts(spark, source_dir))
+
+
+def weekly_retention(spark, source_dir):
+    return LN.weekly_retention(attempts(spark, source_dir))
+
+
+def course_completion(spark, source_dir):
+    return LN.course_completion(attempts(spark, source_dir))
+
+
+# --- Reconciliation ------------------------------------------------------------------
+
+
+def landing_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    elements = config.write_scratch(RS.decode_runs(responses(spark, source_dir)).select("request_id", "batch_date", "seq", "record"), "elements")
+    return RC.landing_lineage(elements, S.read_landed(spark, f"{source_dir}/landed_records.parquet"))
+
+
+def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RC.report_reconciliation(validated_table(spark, source_dir), stored(spark, source_dir), attempts(spark, source_dir))

@@ -2,8 +2,8 @@
 
 Every metric accepts the table (or any frame with its columns), so the
 optional date range of ``date_filter`` can be applied first; filters on
-``dt`` prune the table's partitions. Distinct counts are exact unless the
-name says ``approx``.
+``dt`` prune the table's partitions. Distinct counts are exact; estimates
+come from the stored summaries of ``plans.activity``.
 """
 
 from __future__ import annotations
@@ -160,34 +160,3 @@ def hot_students(attempts: DataFrame, min_share_pct: float = 5.0) -> DataFrame:
         .select("dt", "user_id", "attempt_cnt", "share_pct")
         .orderBy("dt", F.desc("attempt_cnt"), "user_id")
     )
-
-
-# HyperLogLog++ with 1% relative standard deviation: estimates stay well within
-# a 5% error bound while aggregating in one pass with fixed-size sketches.
-APPROX_RSD = 0.01
-
-
-def approx_dau(attempts: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    return (
-        attempts.groupBy("dt")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("dau_approx"))
-        .orderBy("dt")
-    )
-
-
-def approx_dau_vs_attempts(attempts: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    return (
-        attempts.groupBy("dt")
-        .agg(
-            F.approx_count_distinct("user_id", rsd).cast("bigint").alias("dau_approx"),
-            F.count(F.lit(1)).alias("attempt_cnt"),
-        )
-        .orderBy("dau_approx", "dt")
-    )
-
-
-def approx_total_users(attempts: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    return attempts.agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_approx"),
-        F.count(F.lit(1)).alias("attempt_cnt"),
-    )

@@ -27,6 +27,17 @@ RESPONSES = T.StructType(
     ]
 )
 
+# Records as landed from those responses; element_no is the place in the array, from 1.
+LANDED = T.StructType(
+    [
+        T.StructField("landing_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("element_no", T.LongType()),
+        T.StructField("batch_date", T.DateType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
 # The seven typed columns a valid record becomes, in table order.
 ATTEMPT_COLUMNS = [
     "user_id",

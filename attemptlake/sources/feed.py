@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attemptlake.schema import ATTEMPTS, FEED, RESPONSES, TABLE_COLUMNS
+from attemptlake.schema import ATTEMPTS, FEED, LANDED, RESPONSES, TABLE_COLUMNS
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -33,6 +33,11 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(RESPONSES).parquet(path), "request_id")
 
 
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Landed records, each with the response and place it came from."""
+    return spread(spark.read.schema(LANDED).parquet(path), "landing_id")
+
+
 def attempts_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan the attempts table with its fixed schema.
 

@@ -9,6 +9,7 @@ import pytest
 
 from attemptlake import jobs
 from attemptlake.operators import dashboard as D
+from attemptlake.plans import activity as A
 from attemptlake.schema import VERDICT_FALSE_LABEL, VERDICT_TRUE_LABEL
 
 
@@ -95,10 +96,11 @@ def test_degenerate_statistics(spark):
 
 def test_approx_within_bound(table):
     df, rows = table
+    summaries = A.daily_summaries(df)
     want = per_day(rows)
-    for r in D.approx_dau(df).collect():
+    for r in A.approx_dau(summaries).collect():
         assert abs(r.dau_approx - want[r.dt][0]) <= 0.05 * want[r.dt][0]
-    tot = D.approx_total_users(df).first()
+    tot = A.approx_total_users(summaries).first()
     exact = len({r.user_id for r in rows})
     assert abs(tot.users_approx - exact) <= 0.05 * exact and tot.attempt_cnt == len(rows)
 
