@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,9 @@ CAPACITY = 2048
 END_ID = 1
 #: Remainders that one task packs together.
 GROUP = 32_768
-#: Words whose ids a task remembers.
+#: Bytes of text tokenized at once: the more, the fewer words come up again.
+CHUNK = 8 << 20
+#: Parts of words whose ids a task remembers.
 REMEMBERED = 150_000
 
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -48,7 +53,7 @@ class WordTokenizer:
     definition's added tokens, such as an end-of-text mark, take the full pipeline:
     the model alone does not know these tokens."""
 
-    PLAIN = regex.compile(r"[!-~À-ÖØ-öø-į]+")
+    PLAIN = "[!-~À-ÖØ-öø-į]+"
     PROBES = ("don't", "l'été,", "x1_y22!!", "größe", "señor.", "a-b/c", "[ok]", "we'll", "--", "abc", "<a>", "It")
 
     def __init__(self, definition: str):
@@ -56,41 +61,48 @@ class WordTokenizer:
         self.model = self.whole.model
         steps = json.loads(definition)
         self.parts = regex.compile(_split_pattern(steps) or r"\S+")
-        added = [regex.escape(t["content"].lower()) for t in steps.get("added_tokens") or []]
-        self.added = regex.compile("|".join(added) or r"(?!)")
+        added = [re.escape(t["content"].lower()) for t in steps.get("added_tokens") or []]
+        self.added = "|".join(added) or "^$"
         # Byte-level models write every byte as one printable character.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in printable]
         self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(other)}
-        self.known: dict[str, list[int]] = {}
-        self.direct = all(self._plain(w) == self._full([w])[0] for w in self.PROBES)
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.direct = all(list(self._plain(w.lower())) == self._full([w])[0] for w in self.PROBES)
 
     def _full(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _plain(self, word: str) -> list[int]:
-        found = []
-        for part in self.parts.findall(word.lower()):
-            if not part.isascii():
-                part = part.encode().decode("latin-1").translate(self.letters)
-            found += [t.id for t in self.model.tokenize(part)]
-        return found
-
-    def ids(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _part(self, part: str) -> tuple[int, ...]:
+        ids = self.known.get(part)
+        if ids is None:
+            text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = tuple([t.id for t in self.model.tokenize(text)])
+            if len(self.known) < REMEMBERED:
+                self.known[part] = ids
+        return ids
+
+    def _plain(self, word: str) -> Sequence[int]:
+        """The ids of a lower-case word. One of letters only is a single part."""
+        if word.isalpha():
+            return self._part(word)
+        return [t for part in self.parts.findall(word) for t in self._part(part)]
+
+    def ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many each word has."""
-        known, plain, added = self.known, self.PLAIN.fullmatch, self.added.search
-        found = [known.get(w) for w in words]
-        missing = [i for i, f in enumerate(found) if f is None]
-        odd = [i for i in missing if not (self.direct and plain(words[i]) and not added(words[i].lower()))]
-        for i, ids in zip(odd, self._full([words[i] for i in odd])):
-            found[i] = ids
-        for i in missing:
-            if found[i] is None:
-                found[i] = self._plain(words[i])
-            if len(known) < REMEMBERED:
-                known[words[i]] = found[i]
+        lower = pc.utf8_lower(words)
+        plain = pc.and_(pc.match_substring_regex(words, f"^{self.PLAIN}$"), pc.invert(pc.match_substring_regex(lower, self.added)))
+        plain = plain.to_numpy(zero_copy_only=False) & self.direct
+        # Words that differ in capitals only have the same ids, unless they hold an added token.
+        each = pc.if_else(pa.array(plain), lower, words).dictionary_encode()
+        distinct, codes = each.dictionary.to_pylist(), each.indices.to_numpy()
+        direct = np.zeros(len(distinct), bool)
+        direct[codes[plain]] = True
+        whole = iter(self._full([w for w, d in zip(distinct, direct.tolist()) if not d]))
+        found = [self._plain(w) if d else next(whole) for w, d in zip(distinct, direct.tolist())]
         count = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((t for ids in found for t in ids), np.uint32, int(count.sum())), count
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
+        return flat[spans((np.cumsum(count) - count)[codes], count[codes])], count[codes]
 
 
 def _split_pattern(definition: dict) -> str | None:
@@ -102,10 +114,10 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.R
     """Full sequences and remainders of each document, with checksums of their ids."""
     tokenizer = WordTokenizer(definition)
     for batch in batches:
-        for part in chunks(batch, "text"):
+        for part in chunks(batch, "text", CHUNK):
             # Added tokens may count only as they are written, so words keep their case.
             words, start = split_words(part["text"], lower=False)
-            ids, count = tokenizer.ids(words.dictionary.to_numpy(zero_copy_only=False))
+            ids, count = tokenizer.ids(words.dictionary)
             first, codes = np.cumsum(count) - count, words.indices.to_numpy()
             flat = ids[spans(first[codes], count[codes])]
             ends = np.concatenate([[0], np.cumsum(count[codes])])[start]

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 #: Rows that Spark hands to a task's Python at once. Texts may be long, and the
 #: default of 10,000 would hold much memory on both sides.
 BATCH_ROWS = 2_000
+#: Text in such a batch. Some batches hold many long texts.
+BATCH_BYTES = 8 << 20
 #: Text handled at once in a task; bounds its memory, never what is processed.
 CHUNK_BYTES = 4 << 20
 
@@ -20,13 +22,14 @@ CHUNK_BYTES = 4 << 20
 def text_batches(docs: DataFrame) -> DataFrame:
     """``docs``, in a session that passes texts to Python in small batches."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return docs
 
 
-def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of the batch with about ``CHUNK_BYTES`` of text each."""
+def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of the batch with about ``size`` bytes of text each."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // size
     ends = np.append(np.flatnonzero(np.diff(part)) + 1, len(sizes))
     start = 0
     for end in ends.tolist():
