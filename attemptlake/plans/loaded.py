@@ -55,7 +55,8 @@ def loaded_attempts(spark: SparkSession, feed_path: str, stored_path: str) -> Da
 
 def _forget(spark: SparkSession, key: tuple) -> None:
     try:
-        config.remove_work_dir(spark, _tables.pop(key))
+        if path := _tables.pop(key, None):
+            config.remove_work_dir(spark, path)
     except (Py4JError, OSError):
         # Spark has ended before the process; the shared folder's owner clears what is left.
         pass
