@@ -30,7 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attemptlake.config import write_scratch
@@ -194,7 +194,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = _links(_first_pairs(entries), table, docs, width, percent)
     for further in (_sampled_pairs, partial(_crossing_pairs, percent=percent)):
         groups = connected_components(links)
-        mixed = _mixed_columns(entries, groups)
+        mixed = _mixed_columns(entries, groups, percent)
         # A group's earlier links are as good as one from each member to its first.
         links = groups.toDF("a", "b").unionByName(_links(further(mixed), table, docs, width, percent))
     groups = connected_components(links)
@@ -223,8 +223,13 @@ def _first_pairs(entries: DataFrame) -> DataFrame:
     return own.where("id <> hub").select(*_pair("id", "hub")).distinct()
 
 
-def _mixed_columns(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries of columns where several groups meet, with the largest one there."""
+def _mixed_columns(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Entries of columns where several groups meet, with the largest one there.
+
+    Only these entries, and those after the first block, can be shared with a set
+    of another group. ``before`` and ``rest`` count them for each set, up to the
+    column and from it on. Near copies that each have changes of their own meet in
+    many columns, and these counts tell most of them apart there."""
     entries = entries.join(groups, F.col("id") == F.col("node"), "left").select(
         "gram", "id", "n", "at", F.coalesce("component", "id").alias("group")
     )
@@ -232,7 +237,11 @@ def _mixed_columns(entries: DataFrame, groups: DataFrame) -> DataFrame:
     largest = sizes.groupBy("gram").agg(
         F.max_by("group", F.struct("count", "group")).alias("main"), F.max("count").alias("main_size"), F.count("*").alias("groups")
     )
-    return write_scratch(entries.join(largest.where("groups > 1").drop("groups"), "gram"), "mixed")
+    mixed = entries.join(largest.where("groups > 1").drop("groups"), "gram")
+    own = Window.partitionBy("id")
+    later = F.ceil(F.col("n") * percent / 100) - 1
+    mixed = mixed.withColumn("before", F.row_number().over(own.orderBy("at")) - 1)
+    return write_scratch(mixed.withColumn("rest", F.count("*").over(own) - F.col("before") + later).drop("at"), "mixed")
 
 
 def _sampled_pairs(mixed: DataFrame) -> DataFrame:
@@ -248,20 +257,22 @@ def _crossing_pairs(mixed: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that the first block cannot rule out."""
     # In each column the largest group needs no comparison with itself, so only
     # the other sets look for partners there.
-    a = mixed.where(F.col("group") != F.col("main")).select("gram", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "at", "group")))
-    b = mixed.select("gram", "main", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "group")))
-    close = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    held = ("id", "n", "group", "before", "rest")
+    a = mixed.where(F.col("group") != F.col("main")).select("gram", *(F.col(c).alias(f"{c}_a") for c in held))
+    b = mixed.select("gram", "main", *(F.col(c).alias(f"{c}_b") for c in held))
+    most = F.least("before_a", "before_b") + F.least("rest_a", "rest_b")
+    close = most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
     once = (F.col("group_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
     met = a.join(b, "gram").where((F.col("group_a") != F.col("group_b")) & once & close)
     met = met.select(
         *_pair("id_a", "id_b"), (F.col("n_a") + F.col("n_b")).alias("sizes"),
-        F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")).alias("left"),
+        F.least("rest_a", "rest_b").alias("rest"),
     )
-    # What is left at the last meeting counts that meeting itself.
+    # The rest at the last meeting counts that meeting itself.
     return (
         met.groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("met"), F.min("left").alias("left"))
-        .where((F.col("met") - 1 + F.col("left")) * (100 + percent) >= percent * F.col("sizes"))
+        .agg(F.count("*").alias("met"), F.min("rest").alias("rest"))
+        .where((F.col("met") - 1 + F.col("rest")) * (100 + percent) >= percent * F.col("sizes"))
         .select("a", "b")
     )
 
