@@ -28,6 +28,7 @@ from attemptlake.operators import report as R
 from attemptlake.operators import validate as V
 from attemptlake.plans import activity as A
 from attemptlake.plans import load as L
+from attemptlake.plans import verdicts as VH
 from attemptlake.plans.loaded import loaded_attempts
 from attemptlake.plans.refresh import refresh_dashboard
 from attemptlake.schema import ATTEMPT_COLUMNS, QUARANTINE, REPORT_HEADER, RUN_SUMMARY
@@ -349,3 +350,11 @@ def landing_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return RC.report_reconciliation(validated_table(spark, source_dir), stored(spark, source_dir), attempts(spark, source_dir))
+
+
+def verdict_history(spark: SparkSession, source_dir: str, history_path: str | None = None) -> DataFrame:
+    """Every verdict sent for an attempt, in order, kept in a history table."""
+    path = history_path or config.new_work_dir(spark, "verdict-history")
+    VH.start_history(spark, path, stored(spark, source_dir))
+    VH.record_verdicts(spark, path, validated_table(spark, source_dir))
+    return VH.read_history(spark, path).drop("last_batch", "dt")
