@@ -201,6 +201,21 @@ def test_search_equals_brute_force(docs, rows):
         assert np.allclose([s for _, s in mine], sorted(scores.values(), reverse=True)[:10])
 
 
+def test_search_stores_documents_once_for_all_blocks_of_queries(spark, docs, monkeypatch):
+    asked = docs.where("doc_id % 3 = 0")
+
+    def found():
+        return search.search_documents(docs, asked)
+
+    whole = sorted(map(tuple, found().collect()))
+    monkeypatch.setattr(search, "QUERY_BLOCK", 9)
+    monkeypatch.setattr(search, "SHARD", 16)
+    divided = found()
+    assert sorted(map(tuple, divided.collect())) == whole
+    # No row is copied for each block or shard before it is stored.
+    assert "Generate explode" not in divided._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_nearest_vectors_find_most_true_neighbours(spark):
     draw = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.standard_normal((900, 16)))]
