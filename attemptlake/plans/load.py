@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attemptlake.operators.constraints import check_constraints, passing_batches
@@ -24,6 +24,10 @@ from attemptlake.operators.validate import rejected_rows, valid_rows
 from attemptlake.schema import NATURAL_KEY, REPORT, REPORT_HEADER, TABLE_COLUMNS
 from attemptlake.sources.feed import attempts_table
 
+#: Rows of a day that stay together in a whole-table load, and rows that one of its tasks sorts.
+PART_ROWS = 200_000
+TASK_ROWS = 500_000
+
 
 def new_rows(valid: DataFrame, table: DataFrame, base: Column | None = None) -> DataFrame:
     """Rows that loading ``valid`` (one or more batches) appends to ``table``.
@@ -47,13 +51,27 @@ def _passing_keyed(valid: DataFrame) -> DataFrame:
 def table_after_load(valid: DataFrame, table: DataFrame, with_ids: bool = True) -> DataFrame:
     """The whole table after loading ``valid``: stored rows unchanged plus new ones.
 
-    Metrics that never read ``id`` pass ``with_ids=False``; the plan then
-    skips the per-batch id offsets and has ``id`` null on the new rows."""
-    if with_ids:
-        return table.select(*TABLE_COLUMNS).unionByName(new_rows(valid, table).select(*TABLE_COLUMNS))
-    fresh = drop_stored(first_per_key(_passing_keyed(valid), normalized=True), table)
-    fresh = fresh.withColumn("id", F.lit(None).cast("bigint"))
-    return table.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS))
+    Every row moves once, to the others of its day, or of a part of a large day. There
+    the stored rows come first and a new row stays if it is the first of its natural
+    key. The result is grouped and sorted by ``dt``, ready for a partitioned write.
+    ``valid`` is read several times, so it should be a written table. Ids increase
+    as in ``assign_ids``; the gaps also cover the rows that are left out. Metrics that
+    never read ``id`` pass ``with_ids=False`` and have it null on the new rows."""
+    good = valid.join(F.broadcast(passing_batches(valid)), "batch_date", "left_semi")
+    new = assign_ids(good, max_id(table)) if with_ids else good.withColumn("id", F.lit(None).cast("bigint"))
+    new = new.withColumn("user_id", normalize_user_id(F.col("user_id"))).withColumn("dt", F.to_date("created_at"))
+    old = table.select(*TABLE_COLUMNS, F.lit(None).cast("date").alias("batch_date"), F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("_stored"))
+    rows = old.unionByName(new.select(*TABLE_COLUMNS, "batch_date", "seq", F.lit(False).alias("_stored")))
+    # One row per calendar day.
+    days = table.select("dt").unionByName(valid.select(F.to_date("created_at").alias("dt"))).groupBy("dt").agg(F.count(F.lit(1)).alias("_n"))
+    total = days.agg(F.sum("_n")).first()[0] or 0
+    parts = days.select("dt", F.ceil(F.col("_n") / PART_ROWS).alias("_parts"))
+    part = F.pmod(F.xxhash64(*NATURAL_KEY), "_parts").alias("_part")
+    dealt = rows.join(F.broadcast(parts), "dt", "left").select(*rows.columns, part)
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_ROWS))
+    first = Window.partitionBy("dt", "_part", *NATURAL_KEY).orderBy("batch_date", "seq")
+    placed = dealt.repartition(tasks, "dt", "_part").withColumn("_place", F.row_number().over(first))
+    return placed.where(F.col("_stored") | (F.col("_place") == 1)).select(*TABLE_COLUMNS)
 
 
 def redelivered_attempts(valid: DataFrame, table: DataFrame) -> DataFrame:

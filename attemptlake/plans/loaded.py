@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attemptlake import config
 from attemptlake.operators.validate import validate_attempts
-from attemptlake.plans.load import clustered, table_after_load
+from attemptlake.plans.load import table_after_load
 from attemptlake.schema import FEED
 from attemptlake.sources.feed import attempts_table, read_feed
 
@@ -34,12 +34,12 @@ def _state(spark: SparkSession, path: str) -> tuple:
 
 def _load(spark: SparkSession, feed_path: str, stored_path: str) -> str:
     """Load every batch onto the stored attempts, as a new table partitioned by ``dt``."""
-    # The valid rows are read twice: for the batches' rule counts and for their rows.
+    # The valid rows are read several times: for counts by batch and day, and for the load.
     aside = config.new_work_dir(spark, "valid")
     validate_attempts(read_feed(spark, feed_path).select(*FEED.names[:3])).write.parquet(aside)
     path = config.new_work_dir(spark, "attempts")
     table = table_after_load(spark.read.parquet(aside), attempts_table(spark, stored_path))
-    clustered(table, "dt").write.partitionBy("dt").parquet(path)
+    table.write.partitionBy("dt").parquet(path)
     config.remove_work_dir(spark, aside)
     return path
 

@@ -166,3 +166,22 @@ def test_id_floor_comes_from_the_log(spark, scratch):
     L.append_new(spark, V.validate_attempts(feed_df(spark, more)), table)
     new_id = attempts_table(spark, table).where("user_id = 'd'").first().id
     assert new_id > ids[-1]
+
+
+def test_whole_table_load_moves_each_row_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(L, "PART_ROWS", 3)
+    at = dt.datetime(2024, 1, 1, 9)
+    stored = [(i, "s", None, None, None, True, "submit", at, D1) for i in (1, 2)]
+    table = spark.createDataFrame(stored, ATTEMPTS)
+    # The stored key again, one key in two batches, and a batch with a user id that is too long.
+    rows = [(D1, 1, payload("s", ts="2024-01-01 09:00:00.0")), (D1, 2, payload("a", verdict=0)), (D2, 1, payload("a")),
+            (D2, 2, payload("b")), (D3, 1, payload("c")), (D3, 2, payload("x" * 33))]
+    rows += [(D2, 3 + i, payload(f"n{i}")) for i in range(9)]
+    V.validate_attempts(feed_df(spark, rows)).write.parquet(f"{scratch}/valid")
+    loaded = L.table_after_load(spark.read.parquet(f"{scratch}/valid"), table)
+    got = loaded.collect()
+    users = ["s", "s", "a", "b", *[f"n{i}" for i in range(9)]]
+    assert sorted(r.user_id for r in got) == sorted(users)
+    assert [r.is_correct for r in got if r.user_id == "a"] == [False]
+    assert len({r.id for r in got}) == len(users) and {r.id for r in got if r.user_id == "s"} == {1, 2}
+    assert sum("Repartition" in line for line in loaded._jdf.queryExecution().optimizedPlan().toString().splitlines()) == 1
