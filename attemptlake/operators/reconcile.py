@@ -18,7 +18,7 @@ def row_fates(valid: DataFrame, stored: DataFrame) -> DataFrame:
     row of a good batch already had the natural key. ``inserted``: all others."""
     k = keyed(valid)
     # One row per batch day.
-    good = F.broadcast(passing_batches(k).withColumn("_good", F.lit(True)))
+    good = F.broadcast(passing_batches(valid).withColumn("_good", F.lit(True)))
     held = stored.select(*NATURAL_KEY, F.lit(True).alias("_held"))
     rows = k.join(good, "batch_date", "left").join(held, NATURAL_KEY, "left")
     order = Window.partitionBy(*NATURAL_KEY).orderBy(F.col("_good").desc_nulls_last(), "batch_date", "seq")
