@@ -8,9 +8,8 @@ needed:
 * The columns have one fixed order, frequent n-grams last. A set that overlaps
   another by the required share must meet it among its first few columns, so
   the first block holds only those entries.
-* The block's product accumulates overlap counts for pairs of sets. A pair goes
-  when its sizes, or its count so far plus all that can still follow, stay
-  below the required overlap.
+* A pair of sets counts at the first column where it meets. It goes when its
+  sizes, or all columns that can still follow, stay below the required overlap.
 * The remaining pairs are multiplied over columns merged into a few bins. Sets
   differ by at least the difference of their counts per bin, so most pairs that
   merely share a passage go here, at the cost of one KB for each set.
@@ -25,8 +24,9 @@ copies thus needs about as many comparisons as it has members, not its square.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from hashlib import blake2b
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -194,7 +194,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = _links(_first_pairs(entries), table, docs, width, percent)
     for further in (_sampled_pairs, partial(_crossing_pairs, percent=percent)):
         groups = connected_components(links)
-        mixed = _mixed_columns(entries, groups, percent)
+        mixed = _mixed_columns(entries, groups)
         # A group's earlier links are as good as one from each member to its first.
         links = groups.toDF("a", "b").unionByName(_links(further(mixed), table, docs, width, percent))
     groups = connected_components(links)
@@ -223,13 +223,13 @@ def _first_pairs(entries: DataFrame) -> DataFrame:
     return own.where("id <> hub").select(*_pair("id", "hub")).distinct()
 
 
-def _mixed_columns(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _mixed_columns(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries of columns where several groups meet, with the largest one there.
 
     Only these entries, and those after the first block, can be shared with a set
-    of another group. ``before`` and ``rest`` count them for each set, up to the
-    column and from it on. Near copies that each have changes of their own meet in
-    many columns, and these counts tell most of them apart there."""
+    of another group. ``rest`` counts the set's entries from the column on,
+    ``whole_rest`` all its n-grams from there on, and ``last`` and ``last_but_one``
+    are the columns of the two entries before it."""
     entries = entries.join(groups, F.col("id") == F.col("node"), "left").select(
         "gram", "id", "n", "at", F.coalesce("component", "id").alias("group")
     )
@@ -239,9 +239,12 @@ def _mixed_columns(entries: DataFrame, groups: DataFrame, percent: int) -> DataF
     )
     mixed = entries.join(largest.where("groups > 1").drop("groups"), "gram")
     own = Window.partitionBy("id")
-    later = F.ceil(F.col("n") * percent / 100) - 1
-    mixed = mixed.withColumn("before", F.row_number().over(own.orderBy("at")) - 1)
-    return write_scratch(mixed.withColumn("rest", F.count("*").over(own) - F.col("before") + later).drop("at"), "mixed")
+    ordered = own.orderBy("at")
+    mixed = mixed.select(
+        "*", F.lag("gram").over(ordered).alias("last"), F.lag("gram", 2).over(ordered).alias("last_but_one"),
+        (F.count("*").over(own) - F.row_number().over(ordered) + 1).alias("rest"), (F.col("n") - F.col("at")).alias("whole_rest"),
+    )
+    return write_scratch(mixed.drop("at"), "mixed")
 
 
 def _sampled_pairs(mixed: DataFrame) -> DataFrame:
@@ -253,28 +256,31 @@ def _sampled_pairs(mixed: DataFrame) -> DataFrame:
     return own.join(members, "gram").select(*_pair("id", "member")).distinct()
 
 
-def _crossing_pairs(mixed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that the first block cannot rule out."""
+def _meetings(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that the first block cannot rule out.
+
+    Sets that share a passage meet in many columns. Only their first meeting counts:
+    there, all that they share is still to come. Most later ones are known by a
+    column that both had shortly before."""
     # In each column the largest group needs no comparison with itself, so only
     # the other sets look for partners there.
-    held = ("id", "n", "group", "before", "rest")
+    held = ("id", "n", "group", "rest", "whole_rest", "last", "last_but_one")
     a = mixed.where(F.col("group") != F.col("main")).select("gram", *(F.col(c).alias(f"{c}_a") for c in held))
     b = mixed.select("gram", "main", *(F.col(c).alias(f"{c}_b") for c in held))
-    most = F.least("before_a", "before_b") + F.least("rest_a", "rest_b")
+    # Shared n-grams up to the end of the shorter block are entries of both sets. Those
+    # after it lie behind the block of one of them.
+    behind = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+    most = F.least(F.least("rest_a", "rest_b") + behind, "whole_rest_a", "whole_rest_b")
     close = most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
     once = (F.col("group_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
-    met = a.join(b, "gram").where((F.col("group_a") != F.col("group_b")) & once & close)
-    met = met.select(
-        *_pair("id_a", "id_b"), (F.col("n_a") + F.col("n_b")).alias("sizes"),
-        F.least("rest_a", "rest_b").alias("rest"),
-    )
-    # The rest at the last meeting counts that meeting itself.
-    return (
-        met.groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("met"), F.min("rest").alias("rest"))
-        .where((F.col("met") - 1 + F.col("rest")) * (100 + percent) >= percent * F.col("sizes"))
-        .select("a", "b")
-    )
+    before = [F.col(f"{x}_a") == F.col(f"{y}_b") for x in held[-2:] for y in held[-2:]]
+    met = F.coalesce(reduce(or_, before), F.lit(False))
+    pairs = a.join(b, "gram").where((F.col("group_a") != F.col("group_b")) & once & close & ~met)
+    return pairs.select(*_pair("id_a", "id_b"))
+
+
+def _crossing_pairs(mixed: DataFrame, percent: int) -> DataFrame:
+    return _meetings(mixed, percent).distinct()
 
 
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
