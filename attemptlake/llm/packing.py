@@ -119,11 +119,12 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.R
             words, start = split_words(part["text"], lower=False)
             ids, count = tokenizer.ids(words.dictionary)
             first, codes = np.cumsum(count) - count, words.indices.to_numpy()
-            flat = ids[spans(first[codes], count[codes])]
-            ends = np.concatenate([[0], np.cumsum(count[codes])])[start]
+            del words
             rows = []
-            for row, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
-                own = np.append(flat[a:b], np.uint32(END_ID)).astype("<u4")
+            # Ids are written out for one document at a time: those of all take much more room than the text.
+            for row, (a, b) in enumerate(zip(start[:-1].tolist(), start[1:].tolist())):
+                each = codes[a:b]
+                own = np.append(ids[spans(first[each], count[each])], np.uint32(END_ID)).astype("<u4")
                 for at in range(0, len(own), CAPACITY):
                     piece = own[at : at + CAPACITY]
                     rows.append((row, at, len(piece), zlib.crc32(piece.tobytes()), len(own)))

@@ -7,9 +7,11 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -294,3 +296,19 @@ def test_empty_tables(spark, docs, labels):
         warc.assemble_captures(warc.read_records(spark, path)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_packing_holds_little_more_than_the_text():
+    # Made-up text: a thousand equal documents of short words, 7 MB in all.
+    text = "a few short words again and again, " * 200
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": [text] * 1000})
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    tracemalloc.start()
+    try:
+        pieces = sum(map(len, packing._pieces(iter([batch]), definition)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pieces == 1000
+    assert peak < 5 * len(text) * 1000
