@@ -80,15 +80,15 @@ def as_string(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def is_falsy(value: Column, k: Column) -> Column:
+def is_falsy(value: Column, k: Column, text: Column) -> Column:
     """Python truthiness of a decoded JSON value: absent, null, false, any
-    numeric zero, "", [] and {} are falsy; "0", " " and "{}" are not."""
+    numeric zero, "", [] and {} are falsy; "0", " " and "{}" are not. ``text`` is ``as_string(value)``."""
     return (
         value.isNull()
         | (k == "VOID")
         | ((k == "BOOLEAN") & ~F.try_variant_get(value, "$", "boolean"))
         | (is_number(k) & (as_double(value) == 0))
-        | ((k == "STRING") & (as_string(value) == ""))
+        | ((k == "STRING") & (text == ""))
         | (k.startswith("ARRAY") & (F.to_json(value) == "[]"))
         | (k == "OBJECT<>")
     )

@@ -28,11 +28,13 @@ def is_flat_dict(text: Column) -> Column:
     return text.rlike(FLAT_DICT)
 
 
-_PAIR_CAPTURE = rf"({_STR}) *: *({_VALUE})"
+def _last_value(text: Column, key: str) -> Column:
+    """The last value of ``key`` in a flat dict, with its opening quote: "" for None, null without the key.
 
-
-def _key_forms(key: str) -> list[str]:
-    return [f"{p}{q}{key}{q}" for p in ("", "u", "U") for q in ("'", '"')]
+    In a flat dict quotes only enclose strings, and only a key is followed by a colon.
+    The pattern starts with plain letters, which are found much faster than a quote of either kind."""
+    pattern = rf"""{key}(?<=['"]{key})['"] *: *(?:[uU]?(['"][^'"]*)|None)"""
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), 1), F.lit(-1))
 
 
 def with_passback(df: DataFrame, text: str, run: Column, out: str) -> DataFrame:
@@ -40,27 +42,19 @@ def with_passback(df: DataFrame, text: str, run: Column, out: str) -> DataFrame:
     lis_outcome_service_url) for the passback text in column ``text``, for
     rows where ``run`` holds (null elsewhere).
 
-    Flat dicts are read in the JVM: all (key, value) pairs are extracted in
-    two regex passes and each read key takes its last value, as a repeated
-    key does in Python. Other texts go to ``ast.literal_eval`` in Python.
+    Flat dicts are read in the JVM: one pattern finds the last value of each read
+    key, which counts when a key is repeated in Python. Other texts go to
+    ``ast.literal_eval`` in Python.
     """
     t = F.col(text)
     flat = f"{out}_flat"
-    keys, vals = f"{out}_keys", f"{out}_vals"
     df = fence(df.withColumn(flat, run & is_flat_dict(t)))
-    df = df.withColumn(keys, F.when(F.col(flat), F.regexp_extract_all(t, F.lit(_PAIR_CAPTURE), 1)))
-    df = df.withColumn(vals, F.when(F.col(flat), F.regexp_extract_all(t, F.lit(_PAIR_CAPTURE), 2)))
-    df = fence(df.withColumn(f"{out}_pairs", F.arrays_zip(F.col(keys).alias("k"), F.col(vals).alias("v"))))
-
-    def last_value(key: str) -> Column:
-        forms = _key_forms(key)
-        hits = F.filter(F.col(f"{out}_pairs"), lambda x: x["k"].isin(*forms))
-        v = F.try_element_at(hits, F.lit(-1))["v"]
-        return F.when(v != "None", F.regexp_replace(v, r"""^[uU]?['"]|['"]$""", ""))
-
+    quoted = {f"{out}_{k}": F.when(F.col(flat), _last_value(t, k)) for k in PASSBACK_KEYS}
+    df = fence(df.withColumns(quoted))
     fast = F.struct(
-        F.lit(None).cast("string").alias("reason"), *[last_value(k).alias(k) for k in PASSBACK_KEYS]
+        F.lit(None).cast("string").alias("reason"),
+        *[F.when(F.col(q) != "", F.substr(q, F.lit(2))).alias(k) for q, k in zip(quoted, PASSBACK_KEYS)],
     )
     slow = parse_passback_literal(F.when(run & ~F.col(flat), t))
     df = df.withColumn(out, F.when(F.col(flat), fast).when(run, slow))
-    return df.drop(flat, keys, vals, f"{out}_pairs")
+    return df.drop(flat, *quoted)

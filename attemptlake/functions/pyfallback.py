@@ -2,7 +2,7 @@
 
 The UDF receives null for every row that the JVM-side path already handles,
 so the Python work is proportional to the unusual rows only. The module uses
-the standard library and pandas alone and is pickled by value, so executors do
+the standard library and Arrow alone and is pickled by value, so executors do
 not need the package installed.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import ast
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +29,8 @@ PASSBACK_RESULT = T.StructType(
     ]
 )
 
+_ARROW_RESULT = pa.struct([(name, pa.string()) for name in PASSBACK_RESULT.names])
+
 
 def _passback(text):
     """(reason, three fields) for a passback text, by ``ast.literal_eval``."""
@@ -57,8 +59,9 @@ def _storable(text):
     return text.encode("utf-8", "replace").decode("utf-8")
 
 
-@F.pandas_udf(PASSBACK_RESULT)
-def parse_passback_literal(texts: pd.Series) -> pd.DataFrame:
-    empty = (None, None, None, None)
-    rows = [(_passback(t) if isinstance(t, str) else None) or empty for t in texts]
-    return pd.DataFrame(rows, columns=PASSBACK_RESULT.names)
+@F.arrow_udf(PASSBACK_RESULT)
+def parse_passback_literal(texts: pa.Array) -> pa.Array:
+    if texts.null_count == len(texts):
+        return pa.nulls(len(texts), _ARROW_RESULT)
+    rows = [_passback(t) for t in texts.to_pylist()]
+    return pa.array([r and dict(zip(PASSBACK_RESULT.names, r)) for r in rows], _ARROW_RESULT)

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attemptlake.functions.barriers import fence
-
 # Characters Python counts as white space (str.isspace), as a Java class.
 WHITESPACE = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -27,19 +25,8 @@ STRICT_TIMESTAMP = (
 
 
 def with_strict_timestamp(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: the TIMESTAMP_NTZ of an accepted text in column ``text``,
-    else null. The digit groups are extracted once into their own column."""
-    parts_col = f"{out}_parts"
-    accepted = F.col(text).rlike(STRICT_TIMESTAMP)
-    df = fence(df.withColumn(parts_col, F.when(accepted, F.regexp_extract_all(F.col(text), F.lit("[0-9]+"), 0))))
-    parts = F.col(parts_col)
-
-    def part(i: int) -> Column:
-        return F.element_at(parts, i).cast("int")
-
-    seconds = F.concat(F.element_at(parts, 6), F.lit("."), F.rpad(F.element_at(parts, 7), 6, "0"))
-    built = F.try_make_timestamp_ntz(
-        part(1), part(2), part(3), part(4), part(5), seconds.cast("decimal(8,6)")
-    )
-    in_range = (part(1) >= 1) & (part(4) <= 23) & (part(5) <= 59) & (part(6) <= 59)
-    return df.withColumn(out, F.when(in_range, built)).drop(parts_col)
+    """Add ``out``: the TIMESTAMP_NTZ of an accepted text in column ``text``, else null."""
+    accepted = F.col(text).rlike(STRICT_TIMESTAMP) & ~F.col(text).startswith("0000")
+    # With one plain space between date and time, the cast reads every accepted text.
+    plain = F.regexp_replace(text, WHITESPACE + "+", " ")
+    return df.withColumn(out, F.when(accepted, plain.try_cast("timestamp_ntz")))

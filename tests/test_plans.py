@@ -1,6 +1,7 @@
 """Plan shape: single-pass validation, pushed filters, pruned partitions, no Python in metrics."""
 
 import datetime as dt
+import re
 
 from attemptlake.operators import dashboard as D
 from attemptlake.operators import validate as V
@@ -24,6 +25,13 @@ def test_validation_parses_each_record_once(spark, data_dir):
     assert len(plan) < 40_000
 
 
+def test_validation_reads_each_text_once(spark, data_dir):
+    feed = read_feed(spark, f"{data_dir}/sf0.001/attempt_feed.parquet")
+    plan = optimized(V.validate_attempts(feed))
+    for column in ("_u", "_t", "_ts", "_pb"):
+        assert len(re.findall(rf"variant_get\({column}#\d+, \$, StringType", plan)) == 1
+
+
 def test_window_filter_reaches_the_scan(spark, data_dir):
     feed = read_feed(spark, f"{data_dir}/sf0.001/attempt_feed.parquet")
     plan = physical(extract_window(feed, dt.date(2025, 10, 2)))
