@@ -14,9 +14,9 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,10 @@ END_ID = 1
 GROUP = 32_768
 #: Bytes of text tokenized at once: the more, the fewer words come up again.
 CHUNK = 8 << 20
+#: Bytes of text split into words at once. Until equal words are merged, they take several times that room.
+SPLIT = 1 << 20
+#: Words that are Python strings at once. Such strings take many times the room of their text.
+WORDS = 8_192
 #: Parts of words whose ids a task remembers.
 REMEMBERED = 150_000
 
@@ -67,26 +71,27 @@ class WordTokenizer:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in printable]
         self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(other)}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.direct = all(list(self._plain(w.lower())) == self._full([w])[0] for w in self.PROBES)
+        # Ids are held as the bytes of 32-bit numbers, several times smaller than Python's own.
+        self.known: dict[str, bytes] = {}
+        self.direct = all([self._plain(w.lower())] == self._full([w]) for w in self.PROBES)
 
-    def _full(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
+    def _full(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _part(self, part: str) -> tuple[int, ...]:
+    def _part(self, part: str) -> bytes:
         ids = self.known.get(part)
         if ids is None:
             text = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = tuple([t.id for t in self.model.tokenize(text)])
+            ids = array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
             if len(self.known) < REMEMBERED:
                 self.known[part] = ids
         return ids
 
-    def _plain(self, word: str) -> Sequence[int]:
+    def _plain(self, word: str) -> bytes:
         """The ids of a lower-case word. One of letters only is a single part."""
         if word.isalpha():
             return self._part(word)
-        return [t for part in self.parts.findall(word) for t in self._part(part)]
+        return b"".join(map(self._part, self.parts.findall(word)))
 
     def ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many each word has."""
@@ -95,13 +100,17 @@ class WordTokenizer:
         plain = plain.to_numpy(zero_copy_only=False) & self.direct
         # Words that differ in capitals only have the same ids, unless they hold an added token.
         each = pc.if_else(pa.array(plain), lower, words).dictionary_encode()
-        distinct, codes = each.dictionary.to_pylist(), each.indices.to_numpy()
+        distinct, codes = each.dictionary, each.indices.to_numpy()
         direct = np.zeros(len(distinct), bool)
         direct[codes[plain]] = True
-        whole = iter(self._full([w for w, d in zip(distinct, direct.tolist()) if not d]))
-        found = [self._plain(w) if d else next(whole) for w, d in zip(distinct, direct.tolist())]
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
+        count, parts = np.zeros(len(distinct), np.int64), []
+        for at in range(0, len(distinct), WORDS):
+            some = list(zip(distinct.slice(at, WORDS).to_pylist(), direct[at : at + WORDS].tolist()))
+            whole = iter(self._full([w for w, d in some if not d]))
+            found = [self._plain(w) if d else next(whole) for w, d in some]
+            count[at : at + WORDS] = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            parts.append(b"".join(found))
+        flat = np.frombuffer(b"".join(parts), np.uint32)
         return flat[spans((np.cumsum(count) - count)[codes], count[codes])], count[codes]
 
 
@@ -110,13 +119,24 @@ def _split_pattern(definition: dict) -> str | None:
     return next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and "Regex" in s["pattern"]), None)
 
 
+def _words(part: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts and where each text's words start, as from ``split_words``."""
+    found, starts, total = [], [np.zeros(1, np.int64)], 0
+    for some in chunks(part, "text", SPLIT):
+        # Added tokens may count only as they are written, so words keep their case.
+        words, start = split_words(some["text"], lower=False)
+        found.append(words)
+        starts.append(start[1:] + total)
+        total += len(words)
+    return pa.chunked_array(found).unify_dictionaries().combine_chunks(), np.concatenate(starts)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     """Full sequences and remainders of each document, with checksums of their ids."""
     tokenizer = WordTokenizer(definition)
     for batch in batches:
         for part in chunks(batch, "text", CHUNK):
-            # Added tokens may count only as they are written, so words keep their case.
-            words, start = split_words(part["text"], lower=False)
+            words, start = _words(part)
             ids, count = tokenizer.ids(words.dictionary)
             first, codes = np.cumsum(count) - count, words.indices.to_numpy()
             del words

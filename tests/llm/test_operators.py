@@ -312,3 +312,20 @@ def test_packing_holds_little_more_than_the_text():
         tracemalloc.stop()
     assert pieces == 1000
     assert peak < 5 * len(text) * 1000
+
+
+def test_packing_holds_few_words_as_strings():
+    # Made-up words: 400,000 different ones, 3 MB in all.
+    words = ["".join(w) for w in itertools.islice(itertools.product("bcdfghklmnprstvw", "aeiou", "bdgklmnprst", "aeiou", "bcdfgklmnprstvz", "aeiou", "nrst"), 400_000)]
+    texts = [" ".join(words[i : i + 400]) for i in range(0, len(words), 400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    tracemalloc.start()
+    try:
+        pieces = sum(map(len, packing._pieces(iter([batch]), definition)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pieces >= len(texts)
+    assert peak < 28 * sum(map(len, texts))
