@@ -18,13 +18,12 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from attemptlake.operators.constraints import check_constraints
 from attemptlake.operators.report import daily_report
 from attemptlake.operators.validate import annotated, run_summary, valid_rows
-from attemptlake.plans.load import append_new, appended_rows, write_partitions, write_quarantine, write_report
+from attemptlake.plans.load import append_new, appended_rows, held, write_partitions, write_quarantine, write_report
 from attemptlake.sources.feed import extract_window, window_for
 
 
@@ -57,7 +56,7 @@ def daily_load(
     stage = on_stage or (lambda _name: None)
     day, _, _ = window_for(run_date)
     batch = extract_window(feed, run_date).select("batch_date", "seq", "payload")
-    ann = annotated(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    ann = held(annotated(batch))
     try:
         write_quarantine(ann, paths.quarantine, days=[day])
         stage("quarantine")

@@ -182,6 +182,15 @@ def write_partitions(
                 save(none).save(f"{path}/{partition}={day}")
 
 
+def held(ann: DataFrame) -> DataFrame:
+    """Annotated records, validated once for all the steps of a load.
+
+    Only rejected records are written with their payload, so only they keep it: the
+    payloads of valid ones would take most of the room."""
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return ann.withColumn("payload", payload).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def write_quarantine(ann: DataFrame, path: str, days: Iterable[_dt.date] = ()) -> None:
     """Write rejected records, replacing the partitions of the batches written
     and of ``days``."""
@@ -292,7 +301,7 @@ def load_batches(
 ) -> LoadResult:
     """Quarantine the rejected records and append the new attempts of every
     batch in ``ann`` (an annotated feed) as if loaded in ascending batch_date."""
-    ann = ann.persist(StorageLevel.MEMORY_AND_DISK)
+    ann = held(ann)
     try:
         if quarantine_path is not None:
             write_quarantine(ann, quarantine_path)

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from attemptlake.operators.report import daily_report
 from attemptlake.operators.validate import annotated, run_summary, valid_rows
-from attemptlake.plans.load import append_new, clustered, write_partitions, write_quarantine, write_report
+from attemptlake.plans.load import append_new, clustered, held, write_partitions, write_quarantine, write_report
 from attemptlake.schema import FEED
 from attemptlake.sources.feed import attempts_table
 
@@ -75,8 +74,7 @@ class BatchHandler:
         if not days:
             return
         landed = spark.read.schema(FEED).parquet(self.landing_path).where(F.col("batch_date").isin(*days))
-        ann = annotated(landed.select("batch_date", "seq", "payload"))
-        ann = ann.persist(StorageLevel.MEMORY_AND_DISK)
+        ann = held(annotated(landed.select("batch_date", "seq", "payload")))
         try:
             if p.quarantine:
                 write_quarantine(ann, p.quarantine, days=days)

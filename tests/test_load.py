@@ -185,3 +185,12 @@ def test_whole_table_load_moves_each_row_once(spark, scratch, monkeypatch):
     assert [r.is_correct for r in got if r.user_id == "a"] == [False]
     assert len({r.id for r in got}) == len(users) and {r.id for r in got if r.user_id == "s"} == {1, 2}
     assert sum("Repartition" in line for line in loaded._jdf.queryExecution().optimizedPlan().toString().splitlines()) == 1
+
+
+def test_only_rejected_records_are_held_with_their_payload(spark):
+    day = dt.date(2024, 1, 1)
+    ann = L.held(V.annotated(feed_df(spark, [(day, 1, payload("u1")), (day, 2, "broken")])))
+    try:
+        assert sorted((r.seq, r.user_id, r.payload) for r in ann.collect()) == [(1, "u1", None), (2, None, "broken")]
+    finally:
+        ann.unpersist()
